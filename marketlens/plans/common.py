@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.etl import build_fact_orders
-from marketlens.session import checkpoint_dir
+from marketlens.session import shared_root
 from marketlens.sources import RawTables, read_raw_tables
 
 log = logging.getLogger("marketlens")
@@ -26,7 +26,7 @@ def output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
     configured = spark.conf.get("marketlens.output.dir", None)
-    base = configured.rstrip("/") if configured else f"{checkpoint_dir(spark).rstrip('/')}/marketlens-runs"
+    base = configured.rstrip("/") if configured else f"{shared_root(spark)}/marketlens-runs"
     return f"{base}/{uuid.uuid4().hex}"
 
 

@@ -25,6 +25,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (``spark.checkpoint.dir``), stable across
+    applications, for artefacts later jobs reuse (saved models, written tables).
+    Falls back to the SparkContext's checkpoint folder."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or checkpoint_dir(spark)).rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
