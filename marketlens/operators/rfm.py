@@ -190,19 +190,24 @@ def customer_360(
     rfm: DataFrame,
     fact_orders: DataFrame,
     items: DataFrame,
-    products: DataFrame,
+    products: DataFrame | None,
     translation: DataFrame | None,
+    categories: DataFrame | None = None,
 ) -> DataFrame:
     """RFM plus review, delivery, basket, payment, category and seller profile per person.
 
     Two aggregations (order grain and item grain) keyed by person, joined
     to the RFM rows; all three sides hash-partition on the person id.
+    ``categories`` (product_id, category_en) may be passed instead of the
+    raw products and translation, e.g. from the product dimension.
     """
     delivered = fact_orders.where(
         (F.col("order_status") == "delivered") & F.col("customer_unique_id").isNotNull()
     )
     op = order_profile(delivered)
-    ip = item_profile(delivered, items, english_category_by_product(products, translation))
+    if categories is None:
+        categories = english_category_by_product(products, translation)
+    ip = item_profile(delivered, items, categories)
     j = rfm.join(op, "customer_unique_id", "left").join(ip, "customer_unique_id", "left")
     return j.select(
         *RFM_COLUMNS,
