@@ -3,9 +3,8 @@
 ``percentile`` keeps a value→count map per group in memory, which is fine
 for small value domains (delivery days) but not for money or coordinates.
 ``exact_quantiles`` instead counts (group, value) pairs — a map-side
-combined aggregation — and walks the counts in value order per group, so
-memory per task is bounded by the distinct values of one group and spills
-like any sort.
+combined aggregation — and walks the counts in value order inside
+range-partitioned slices, so no task holds a whole group.
 
 ``global_rank`` numbers rows 1..n by a total order without funnelling all
 rows through one task: rows are range-partitioned on the order columns
@@ -33,22 +32,45 @@ def exact_quantiles(
 
     Null values are ignored. For quantile p over n values sorted ascending,
     position h = p·(n−1); result = v[floor h] + (h − floor h)·(v[ceil h] − v[floor h]).
-    Returns one row per group with one column per name in ``probs`` and ``n``.
+    Returns one row per group with ``n`` and one column per name in ``probs``.
+
+    Values are first counted per (group, value) with map-side combining.
+    The counts are range-partitioned on (group, value) and materialised, so
+    a group with a third of all rows — or millions of distinct values — is
+    spread over many tasks; running counts are computed inside each range
+    slice and shifted by the slice's offset within its group (one total
+    per group and slice).
     """
     keys = list(group_cols)
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(*keys, value_col)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    w_run = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*keys)
-    ranked = counts.select(
+    order = [*keys, value_col]
+    ordered = cut_lineage(counts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order))
+    tagged = ordered.withColumn("_pid", F.spark_partition_id())
+    slices = tagged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_pc"))
+    w_slices = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = slices.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_pid").alias("_k_pid"),
+        F.coalesce(F.sum("_pc").over(w_slices.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_pc").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    cond = F.col("_pid") == F.col("_k_pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    j = tagged.join(offsets, cond, "inner")
+    w_run = Window.partitionBy(*keys, "_pid").orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.col("_off") + F.sum("_c").over(w_run)
+    ranked = j.select(
         *keys,
         F.col(value_col).alias("_v"),
-        (F.sum("_c").over(w_run) - F.col("_c")).alias("_lo"),  # 0-based first position
-        F.sum("_c").over(w_run).alias("_hi"),  # exclusive end position
-        F.sum("_c").over(w_all).alias("_n"),
+        (running - F.col("_c")).alias("_lo"),  # 0-based first position
+        running.alias("_hi"),  # exclusive end position
+        "_n",
     )
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
