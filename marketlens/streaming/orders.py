@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions import TIME_FORMAT, parse_time
+from marketlens.functions import parse_time
 from marketlens.operators.etl import clean_orders, payments_by_order
 from marketlens.sources import RAW_SCHEMAS
 
@@ -23,11 +23,6 @@ ORDER_COLUMNS = (
     "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
 )
 
-# How late (after its purchase time) a row may arrive and still be counted; the stream
-# keeps state this long. Rows arrive at most 45 days late, so 60 leaves a margin.
-LATE_ROW_DAYS = 60
-
-
 def order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Raw order rows as a stream, with the declared raw schema."""
     return (
@@ -85,27 +80,26 @@ def quarantined_orders(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 def start_daily_revenue(
     spark: SparkSession, source_dir: str, payments: DataFrame, result_dir: str, checkpoint: str,
-    available_now: bool = True, max_files_per_trigger: int = 1, late_days: int = LATE_ROW_DAYS,
+    available_now: bool = True, max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Maintain delivered GMV and orders per purchase day from the order stream.
 
     Payments are summarised per order once (static side of a stream-static
-    join). Orders are de-duplicated by id and aggregated per day in event
-    time with a ``late_days`` watermark, so rows that arrive up to that
-    late still update their day and state for older days is released.
+    join). Order ids are unique in the order export, so every streamed row
+    is one order. The aggregation keeps one state row per calendar day and
+    no watermark: a row arriving however late still updates its day, and
+    the state stays as small as the calendar.
     """
     pay = payments_by_order(payments).select("order_id", "total_payment_brl")
     orders = order_stream(spark, source_dir, max_files_per_trigger).select(
         "order_id", F.lower(F.trim("order_status")).alias("order_status"),
-        # Event time must be a zoned timestamp for watermarks; day boundaries follow the session zone.
-        F.try_to_timestamp("order_purchase_timestamp", F.lit(TIME_FORMAT)).alias("ts"),
-    ).where((F.col("order_status") == "delivered") & F.col("ts").isNotNull() & F.col("order_id").isNotNull())
-    deduped = orders.withWatermark("ts", f"{late_days} days").dropDuplicatesWithinWatermark(["order_id"])
-    joined = deduped.join(pay, "order_id", "left")
-    daily = joined.groupBy(F.window("ts", "1 day").alias("day")).agg(
+        parse_time("order_purchase_timestamp").alias("ts"),
+    ).where((F.col("order_status") == "delivered") & F.col("ts").isNotNull())
+    joined = orders.join(pay, "order_id", "left")
+    daily = joined.groupBy(F.to_date("ts").alias("purchase_date")).agg(
         F.coalesce(F.sum("total_payment_brl"), F.lit(0.0)).alias("gmv_brl"),
         F.count(F.lit(1)).alias("order_count"),
-    ).select(F.to_date(F.col("day.start")).alias("purchase_date"), "gmv_brl", "order_count")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, result_dir, batch_id)
