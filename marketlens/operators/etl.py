@@ -112,7 +112,9 @@ def build_fact_orders(
     """
     o = clean_orders(orders)
     if customers is not None:
-        people = customers.select("customer_id", "customer_unique_id")
+        # One row per customer_id: the join cannot fan out, and Spark can drop it
+        # from plans that never use the person id (the grouping shares the join's partitioning).
+        people = customers.groupBy("customer_id").agg(F.min("customer_unique_id").alias("customer_unique_id"))
         o = o.join(people, "customer_id", "left")
     else:
         o = o.withColumn("customer_unique_id", F.lit(None).cast("string"))
