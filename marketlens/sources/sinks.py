@@ -25,10 +25,12 @@ def write_table(
     path = table_path(out_dir, name)
     data = df
     if partition_by:
-        # One writer per partition value keeps file counts bounded.
-        data = data.repartition(*partition_by)
+        # Range-partition on the folder columns plus the sort key: each task writes a contiguous
+        # slice, so a folder gets few files, and a very large folder (one busy month) is split
+        # across many tasks instead of landing in one.
+        data = data.repartitionByRange(*partition_by, *(sort_within or []))
     if sort_within:
-        data = data.sortWithinPartitions(*sort_within)
+        data = data.sortWithinPartitions(*(partition_by or []), *sort_within)
     writer = data.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
