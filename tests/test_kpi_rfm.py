@@ -122,3 +122,15 @@ def test_segment_order_keeps_at_risk_first(spark):
     df = spark.createDataFrame([(1, 5, 5)], "r int, f int, m int")
     assert df.select(R.segment_ten(F.col("r"), F.col("f"), F.col("m"))).first()[0] == "At Risk"
     assert df.select(R.segment_seven(F.col("r"), F.col("f"), F.col("m"))).first()[0] == "At Risk"
+
+
+def test_gmv_plan_reads_only_what_it_needs(spark, tiny_dir, capsys):
+    from marketlens.plans import kpis
+
+    kpis.total_gmv(spark, tiny_dir).explain()
+    plan = capsys.readouterr().out
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    # Review and item summaries and the person lookup are unused here, so the optimiser drops them.
+    assert len(scans) == 2
+    assert any("shop_orders" in s and "ReadSchema: struct<order_id:string,order_status:string>" in s for s in scans)
+    assert any("order_payments" in s and "ReadSchema: struct<order_id:string,payment_value:double>" in s for s in scans)
