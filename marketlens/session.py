@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,8 +52,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     produced it (statistics or constraints), so loops that feed each
     step's output into the next keep a constant-size plan.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/marketlens-stages/{label}-{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(path)
