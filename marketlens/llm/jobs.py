@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import archives, near_dedup, pieces, token_blocks
+from marketlens.llm import archives, near_dedup, pieces, pivots, token_blocks
 
 #: The id that ends each document in token files.
 END_ID = 2
@@ -47,3 +47,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     out = pieces.decode_pieces(coded, model)
     return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embedding vectors."""
+    return pivots.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
