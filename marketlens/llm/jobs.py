@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import archives, near_dedup, pieces, pivots, token_blocks
+from marketlens.llm import archives, contamination, near_dedup, pieces, pivots, quality, token_blocks
 
 #: The id that ends each document in token files.
 END_ID = 2
@@ -52,3 +52,17 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all embedding vectors."""
     return pivots.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of all documents against good text, and which are kept."""
+    return quality.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents inside benchmark windows, and the items they come from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = contamination.find_contamination(docs, _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))

@@ -41,6 +41,7 @@ _lower = np.arange(256)
 _lower[0x41:0x5B] += 32
 #: A number for each byte; A-Z share those of a-z.
 _BYTE = seeds(256, 1)[_lower]
+_NO_DIGITS = np.where(byte_class((0x30, 0x39)), _BYTE[0x30], _BYTE)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -89,16 +90,21 @@ def find_words(data: np.ndarray, rows: np.ndarray, inside: np.ndarray) -> tuple[
     return start, np.flatnonzero(stops) + 1, np.searchsorted(start, rows)
 
 
-def sums(data: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
-    """Running hash sums, from which ``hashes`` reads the hash of any span."""
-    out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * _power("up", len(data))[: len(data)], out=out[1:])
+def running(values: np.ndarray) -> np.ndarray:
+    """Running hash sums of 64-bit numbers, from which ``hashes`` reads the hash of any span."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values))[: len(values)], out=out[1:])
     return out
 
 
-def hashes(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, blind to the case of A-Z."""
-    return mix((running[end] - running[start]) * _power("down", len(running))[start])
+def sums(data: np.ndarray, digits: bool = True) -> np.ndarray:
+    """Running hash sums of bytes, blind to the case of A-Z; without ``digits``, all digits are alike."""
+    return running((_BYTE if digits else _NO_DIGITS)[data])
+
+
+def hashes(totals: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans."""
+    return mix((totals[end] - totals[start]) * _power("down", len(totals))[start])
 
 
 def shingles(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
