@@ -1,9 +1,11 @@
-"""Connected components of a link table, and a fixed-size filter for rows worth a shuffle."""
+"""Groups of linked rows, and a fixed-size filter for rows worth a shuffle."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.session import materialize
@@ -38,6 +40,35 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     return now
 
 
+def linked_groups(tables: DataFrame, sketches: DataFrame, alike: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups of nodes that are similar, directly or over others, among those that meet in a hash table.
+
+    ``tables`` has ``key``, ``node`` and ``weight`` (a node with more weight is likelier in the middle of a group), and
+    ``sketches`` a ``sketch`` for each ``node``. ``alike`` says from two sketches whether a pair (a, b) is worth a look, and
+    ``confirm`` returns the pairs that are similar indeed. The result is that of ``connected_components``.
+
+    First each key links its nodes to its heaviest one, which settles a large group with one
+    comparison for each member. Then nodes that share a key but not yet a group are compared pair by pair. No pair
+    that could join two groups is left out, and pairs within a group are never made.
+    """
+    hubs = tables.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    met = materialize(tables.join(hubs.select("key", F.col("hub.node").alias("hub")), "key").select("key", "node", "hub"), "met")
+    stars = met.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct() \
+        .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a").join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("y")), "b")
+    links = materialize(confirm(materialize(stars.where(alike(F.col("x"), F.col("y"))).select("a", "b"), "pairs")), "links")
+    groups = connected_components(links, "a", "b")
+    placed = met.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    apart = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi").select("key")
+    rest = materialize(placed.join(apart, "key").join(sketches.select("node", "sketch"), "node"), "apart")
+    s, t = rest.alias("s"), rest.alias("t")
+    pairs = s.join(t, (F.col("s.key") == F.col("t.key")) & (F.col("s.node") < F.col("t.node")) & (F.col("s.root") != F.col("t.root")) & alike(F.col("s.sketch"), F.col("t.sketch")))
+    pairs = materialize(pairs.select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct(), "pairs")
+    if pairs.isEmpty():
+        return groups
+    more = materialize(confirm(pairs), "links")
+    return groups if more.isEmpty() else connected_components(more.union(groups.select("node", "root")), "a", "b")
+
+
 def membership_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> np.ndarray:
     """A bitmap of ``2**bits`` bits with the low bits of every key set.
 

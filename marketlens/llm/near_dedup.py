@@ -7,10 +7,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.components import connected_components, in_bitmap, membership_bitmap
+from marketlens.llm.components import in_bitmap, linked_groups, membership_bitmap
 from marketlens.llm.words import NOT_SPACE, distinct, find_words, hashes, mix, seeds, shingles, sums, text_slices
 from marketlens.session import materialize
 
@@ -81,15 +81,18 @@ def _full_sets(words: int, bitmap):
     return run
 
 
-def _alike(a: str, b: str):
-    """Whether two sketches leave a similarity of the limit possible: 4 standard deviations of room."""
+def _alike(percent: int):
+    """Whether two sketches leave the similarity possible: 4 standard deviations of room."""
     n = PARTS * HASHES * 2
-    miss = 0.75 * (1 - PERCENT / 100)
+    miss = 0.75 * (1 - percent / 100)
     limit = int(n * miss + 4 * (n * miss * (1 - miss)) ** 0.5) + 1
-    # Two bits stand for each minimum hash; it differs if either bit does.
-    odd = [F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]) for i in range(_LONGS)]
-    low = F.lit(0x5555555555555555)
-    return reduce(lambda x, y: x + y, [F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(low)) for x in odd]) <= limit
+
+    def test(x: Column, y: Column) -> Column:
+        # Two bits stand for each minimum hash; it differs if either bit does.
+        odd = [x[i].bitwiseXOR(y[i]) for i in range(_LONGS)]
+        return reduce(lambda a, b: a + b, [F.bit_count(o.bitwiseOR(F.shiftrightunsigned(o, 1)).bitwiseAND(0x5555555555555555)) for o in odd]) <= limit
+
+    return test
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -125,27 +128,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for left, name in ((True, "left"), (False, "right"))])
     tables = materialize(sides.withColumn("weight", F.size("left") * F.size("right")).select("node", "weight", F.explode("left").alias("l"), "right")
                          .select("node", "weight", "l", F.explode("right").alias("r")).select("node", "weight", F.xxhash64("l", "r").alias("key")), "tables")
-    hubs = tables.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = materialize(tables.join(hubs.select("key", F.col("hub.node").alias("hub")), "key").select("key", "node", "hub"), "met")
-    sketches = nodes.select("node", "sketch")
-    bitmap = spark.sparkContext.broadcast(membership_bitmap(met.select("node").distinct(), "node"))
+    # Only nodes with a part of either collection in common with others are in a table.
+    bitmap = spark.sparkContext.broadcast(membership_bitmap(tables.select("node").distinct(), "node"))
     sets = materialize(texts.where("id is not null").select("text").mapInArrow(_full_sets(words, bitmap), "node long, shingles array<long>")
                        .groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
-    stars = met.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    stars = stars.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b") \
-        .select("a", "b", F.struct(F.col("x").alias("sketch")).alias("s"), F.struct(F.col("y").alias("sketch")).alias("t")).where(_alike("s", "t"))
-    links = materialize(_confirm(stars.select("a", "b"), sets, percent), "links")
-    groups = connected_components(links, "a", "b")
-    # Members of a table that are in different groups so far.
-    placed = met.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    open_keys = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi").select("key")
-    rest = materialize(placed.join(open_keys, "key").join(sketches, "node"), "open")
-    s, t = rest.alias("s"), rest.alias("t")
-    pairs = s.join(t, (F.col("s.key") == F.col("t.key")) & (F.col("s.node") < F.col("t.node")) & (F.col("s.root") != F.col("t.root")) & _alike("s", "t")) \
-        .select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct()
-    more = materialize(_confirm(pairs, sets, percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(more.union(groups.select("node", "root")), "a", "b")
+    groups = linked_groups(tables, nodes.select("node", "sketch"), _alike(percent), lambda pairs: _confirm(pairs, sets, percent))
     member = signed.select("id", "n_shingles", "node").join(groups, "node", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     least = member.where("root is not null and id is not null").groupBy("root").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
     out = member.join(least.select("root", "least"), "root", "left")
