@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import archives, contamination, near_dedup, pieces, pivots, quality, token_blocks
+from marketlens.llm import archives, contamination, lines, near_dedup, pieces, pivots, quality, surrogates, token_blocks, toxicity
 
 #: The id that ends each document in token files.
 END_ID = 2
+#: Environment variable with the secret key of surrogates; without it, a key that anyone can read is used.
+KEY_VARIABLE = "SURROGATE_KEY"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +68,22 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat elsewhere."""
+    return lines.remove_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents; a fifth of the ids, by checksum, is never learnt from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    field = toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs.withColumn("held_out", held_out), field) \
+        .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def private_data_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data."""
+    return surrogates.replace_entities(_table(spark, data_dir, "documents"), os.environ.get(KEY_VARIABLE, "public").encode())

@@ -138,3 +138,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     out = member.join(least.select("root", "least"), "root", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("least", "id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest id, with all its columns. Rows without an id stay; of rows with equal id and text, one stays."""
+    kept = near_duplicates(docs, id_col, text_col, **options).where(F.col("kept") & F.col(id_col).isNotNull()).select(id_col).distinct()
+    named = docs.where(F.col(id_col).isNotNull()).join(materialize(kept, "kept"), id_col, "left_semi").withColumn("__text", F.xxhash64(text_col))
+    return named.dropDuplicates([id_col, "__text"]).select(docs.columns).union(docs.where(F.col(id_col).isNull()))

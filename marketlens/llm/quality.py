@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.words import ALNUM, NOT_SPACE, find_words, hashes, mix, seeds, sums, text_slices
@@ -91,17 +92,13 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return lo
 
 
-def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Choose the documents that resemble good text.
+def _noise(id_col: str, text_col: str) -> Column:
+    """Gumbel noise that depends on the id and the text alone."""
+    return -F.log(-F.log((F.pmod(F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string")), F.lit(1 << 40)) + 0.5) / (1 << 40)))
 
-    Returns a row per input row: the id, ``log_weight`` and ``kept``. The weight is the mean logarithm, over the
-    document's n-grams, of how much likelier each is in texts labelled good (``quality`` 1) than in all texts. As many documents are
-    kept as weigh more than labelled bad texts do; which ones is drawn by weight with Gumbel noise. The
-    noise depends on the id and text alone, so a repeated run draws the same documents.
 
-    Texts without words (or null) have no weight and aren't kept. Without good labels all others are kept. Null
-    labels don't count; if an id has several, the lowest does. All documents are counted; at most ``LABELLED_ROWS`` labels are used.
-    """
+def _fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> tuple[Broadcast, DataFrame, float]:
+    """The log ratio of each bucket, the weight of each document, and the least key that is kept."""
     spark = docs.sparkSession
     sample = labels.select(F.col(id_col).cast("long").alias("id"), F.col("quality").cast("int").alias("quality")).where("id is not null and quality in (0, 1)") \
         .groupBy("id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS)
@@ -112,11 +109,40 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
         counts[r[0]] = r[1:]
     share = np.log((counts + 1) / (counts.sum(0) + BUCKETS))
     ratio = spark.sparkContext.broadcast(share[:, 1] - share[:, 0] if counts[:, 1].any() else np.zeros(BUCKETS))
-    noise = -F.log(-F.log((F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40)) + 0.5) / (1 << 40)))
-    weighed = materialize(known.select("text", "id", "quality", noise.alias("noise")).mapInArrow(_weigh(ratio), "id long, quality int, noise double, weight double"), "weights")
+    weighed = materialize(known.select("text", "id", "quality", _noise("id", "text").alias("noise")).mapInArrow(_weigh(ratio), "id long, quality int, noise double, weight double"), "weights")
     seen = weighed.where("quality is not null and weight is not null").select("weight", "quality").toPandas()
     least = _least_good(seen["weight"].to_numpy(float), seen["quality"].to_numpy() == 1)
     keyed = weighed.withColumn("key", F.col("weight") * NGRAMS + F.col("noise"))
     k = weighed.where(F.col("weight") >= least).count()
-    kept = F.col("key") >= kth_largest(keyed, "key", k) if k else F.lit(False)
-    return keyed.select(F.col("id").alias(id_col), F.col("weight").alias("log_weight"), F.coalesce(kept, F.lit(False)).alias("kept"))
+    return ratio, keyed, kth_largest(keyed, "key", k) if k else float("inf")
+
+
+def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Choose the documents that resemble good text.
+
+    Returns a row per input row: the id, ``log_weight`` and ``kept``. The weight is the mean logarithm, over the
+    document's n-grams, of how much likelier each is in texts labelled good (``quality`` 1) than in all texts. As many documents are
+    kept as weigh more than labelled bad texts do; which ones is drawn by weight with Gumbel noise. The
+    noise depends on the id and text alone, so a repeated run draws the same documents.
+
+    Texts without words (or null) have no weight and aren't kept. Without good labels all others are kept. Null
+    labels don't count; if an id has several, the lowest does. All documents are counted; at most ``LABELLED_ROWS`` labels are used.
+    """
+    _, keyed, least = _fit(docs, labels, id_col, text_col)
+    return keyed.select(F.col("id").alias(id_col), F.col("weight").alias("log_weight"), F.coalesce(F.col("key") >= least, F.lit(False)).alias("kept"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, that ``resample`` keeps. They are weighed again where they are, which is cheaper than to shuffle texts."""
+    ratio, _, least = _fit(docs, labels, id_col, text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            two = pa.RecordBatch.from_arrays([batch.column(batch.schema.get_field_index(text_col)), batch.column(batch.num_columns - 1)], ["text", "noise"])
+            for own in _weigh(ratio)(iter([two])):
+                key = own.column(1).to_numpy(zero_copy_only=False) * NGRAMS + own.column(0).to_numpy()
+                yield batch.select(batch.schema.names[:-1]).filter(pa.array(key >= least))
+
+    columns = [F.col(text_col).cast("string").alias(text_col) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
+    plain = docs.select(*columns)
+    return plain.withColumn("__noise", _noise(id_col, text_col)).mapInArrow(run, plain.schema)
