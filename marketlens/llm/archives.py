@@ -95,7 +95,8 @@ def write_archives(pages: DataFrame, date: str = "2024-01-01T00:00:00Z", folder:
     """
     spark = pages.sparkSession
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    some = rows.select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS).alias("html")).orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES).collect()
+    ids = materialize(rows.select("page_id").where("page_id is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES), "sample")
+    some = rows.join(F.broadcast(ids.distinct()), "page_id").select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS).alias("html")).limit(SAMPLE_PAGES).collect()
     words = spark.sparkContext.broadcast(train_dictionary([record(r.page_id, r.url, (r.html or "").encode(), None, date) for r in some]))
     keyed = rows.withColumn("digest", F.sha1(F.coalesce("html", F.lit("")).cast("binary")))
     repeated = keyed.where((F.octet_length(F.coalesce("html", F.lit(""))) >= min_bytes) & F.col("page_id").isNotNull()) \

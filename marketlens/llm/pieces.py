@@ -14,12 +14,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.recent import Recent
+
 SPACE = "▁"
 #: Distinct chunks of text a task remembers, and the longest one that it does.
-KEPT_CHUNKS, KEPT_CHARS = 400_000, 64
+KEPT_CHUNKS, KEPT_CHARS = 200_000, 64
 #: Pairs of pieces whose test a task remembers.
 KEPT_PAIRS = 500_000
-_SLICE = 1000
+_SLICE = 500
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -51,7 +53,7 @@ class PieceTable:
                 self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         self.fits: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.known = Recent(KEPT_CHUNKS, KEPT_CHARS, lambda chunks: map(self._encode_chunk, chunks))
 
     def merge(self, text: str) -> list[str]:
         """Merge the neighbours whose union has the best score (the leftmost of equals) until none is left."""
@@ -87,22 +89,13 @@ class PieceTable:
             piece = last[at - 1] or text[at - 1]
             out += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in reversed(piece.encode())]
             at -= len(piece)
-        ids = np.array(out[::-1], np.int32).tobytes()
-        if len(text) <= KEPT_CHARS:
-            if len(self.known) >= KEPT_CHUNKS:
-                self.known.clear()
-            self.known[text] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, without begin or end ids."""
-        if not text:
-            return np.zeros(0, np.int32)
-        chunks = _CHUNKS.findall(SPACE + text.replace(" ", SPACE))
-        ids = list(map(self.known.get, chunks))
-        if None in ids:
-            ids = [self.known.get(c) or self._encode_chunk(c) if x is None else x for x, c in zip(ids, chunks)]
-        return np.frombuffer(b"".join(ids), np.int32)
+        return np.array(out[::-1], np.int32).tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text, without begin or end ids."""
+        split = [_CHUNKS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        ids = self.known.look_up(set().union(*split))
+        return [np.frombuffer(b"".join(map(ids.__getitem__, chunks)), np.int32) for chunks in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; the space put before the first word goes, and a byte that forms no character becomes U+FFFD."""
@@ -147,7 +140,7 @@ def encode_pieces(df: DataFrame, model: bytes, text_col: str = "text", ids_col:
     All rows and columns stay; a column named like ``ids_col`` is replaced. ``model`` is the content of a model file.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
-    return _add_column(df, text_col, ids_col, "array<int>", lambda x: _lists([_table(sent).encode(t or "") for t in x.to_pylist()]))
+    return _add_column(df, text_col, ids_col, "array<int>", lambda x: _lists(_table(sent).encode(x.to_pylist())))
 
 
 def decode_pieces(df: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:

@@ -116,7 +116,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     rows = rows.withColumn("node", F.when(F.size("unit") == width[0].n, F.col("node")))
     nodes = materialize(rows.where("node is not null").groupBy("node").agg(F.first("unit").alias("unit"), F.count("*").alias("copies")), "vector-nodes")
-    sample = np.array([r.unit for r in nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("unit").collect()])
+    some = materialize(nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE), "sample")
+    sample = np.array([r.unit for r in sorted(nodes.join(F.broadcast(some), "node").select("node", "unit").collect())])
     pivots = spark.sparkContext.broadcast(choose_pivots(sample))
     described = materialize(nodes.select("node", "unit", "copies").mapInArrow(_describe(pivots), "node long, unit array<double>, copies long, near array<int>"), "described")
     listed = described.select("*", F.explode("near").alias("pivot"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlens.llm.recent import Recent
 from marketlens.llm.storage import create, new_folder, open_file
 from marketlens.session import materialize
 
@@ -20,9 +21,10 @@ MAGIC = b"PFORIDS1"
 #: Ids in a block, the share of them that the packed width must hold, and about how many ids a file gets.
 BLOCK, SHARE, FILE_IDS = 128, 0.9, 2_000_000
 #: Distinct words whose ids a task remembers, and the longest such word in characters.
-KEPT_WORDS, KEPT_CHARS = 400_000, 64
+KEPT_WORDS, KEPT_CHARS = 200_000, 64
 _READ_ROWS = 500
-_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+#: Runs without white space; a full stop or comma after letters is apart, as in the tokenizer, so that fewer words differ.
+_WORDS = re.compile(r"[^\W\d_]+(?=[.,]+(?:[\x20\x09-\x0D]|\Z))|[^\x20\x09-\x0D]+")
 
 
 def _by_width(width: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -34,14 +36,23 @@ def _by_width(width: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Pack unsigned 32-bit ids in blocks; returns the bytes and the byte offset at which each block starts.
+    """Pack unsigned 32-bit ids in blocks; returns the bytes and the byte offset at which each block starts."""
+    parts, starts, size = [], [np.zeros(0, np.int64)], 0
+    for lo in range(0, len(ids), 1024 * BLOCK):
+        data, start = _pack(ids[lo : lo + 1024 * BLOCK])
+        parts.append(data)
+        starts.append(start + size)
+        size += len(data)
+    return b"".join(parts), np.concatenate(starts)
+
+
+def _pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Pack up to 1024 blocks.
 
     A block is: its minimum (4 bytes), the packed width in bits (1), the number of outliers (1), the
     low ``width`` bits of every difference to the minimum, the outliers' positions (1 byte
     each) and their bits above the width (4 bytes each). The last block is filled up with its last id.
     """
-    if not len(ids):
-        return b"", np.zeros(0, np.int64)
     full = np.concatenate([ids, np.full(-len(ids) % BLOCK, ids[-1], np.uint32)]).reshape(-1, BLOCK).astype(np.int64)
     least = full.min(1)
     over = full - least[:, None]
@@ -90,20 +101,28 @@ class WordEncoder:
     """Ids of whole texts. This kind of tokenizer never joins characters across white space, so words are encoded once."""
 
     def __init__(self, tokenizer: str, end_id: int):
-        self.own, self.known, self.end = Tokenizer.from_str(tokenizer), {}, np.array([end_id], np.uint32).tobytes()
+        self.own, self.end = Tokenizer.from_str(tokenizer), np.array([end_id], np.uint32).tobytes()
+        self.known = Recent(KEPT_WORDS, KEPT_CHARS, self._encode)
+        self.closes = np.zeros(self.own.get_vocab_size(), bool)
+        self.closes[[i for t, i in self.own.get_vocab().items() if t.endswith("</w>")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.own.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Those of letters alone are encoded as one text, which is much cheaper than a call for each:
+        such a word ends with the only one of its ids that closes a word."""
+        plain = [w for w in words if w.lower().isalpha()]
+        ids = self._ids(" ".join(plain))
+        ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+        known = {w: ids[a:b].tobytes() for w, a, b in zip(plain, [0, *ends], ends)} if len(ends) == len(plain) else {}
+        return [known[w] if w in known else self._ids(w).tobytes() for w in words]
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, as bytes."""
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
         split = [_WORDS.findall(t or "") for t in texts]
-        missing = list({w for words in split for w in words if w not in self.known})
-        self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(missing, self.own.encode_batch_fast(missing, add_special_tokens=False)))
-        out = [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
-        for w in missing:
-            if len(w) > KEPT_CHARS:
-                del self.known[w]
-        return out
+        ids = self.known.look_up(set().union(*split))
+        return [b"".join([*map(ids.__getitem__, words), self.end]) for words in split]
 
 
 def _write(tokenizer, end_id: int, folder: str):
