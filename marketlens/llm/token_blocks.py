@@ -21,8 +21,8 @@ MAGIC = b"PFORIDS1"
 #: Ids in a block, the share of them that the packed width must hold, and about how many ids a file gets.
 BLOCK, SHARE, FILE_IDS = 128, 0.9, 2_000_000
 #: Distinct words whose ids a task remembers, and the longest such word in characters.
-KEPT_WORDS, KEPT_CHARS = 200_000, 64
-_READ_ROWS = 500
+KEPT_WORDS, KEPT_CHARS = 350_000, 64
+_READ_ROWS = 1000
 #: Runs without white space; a full stop or comma after letters is apart, as in the tokenizer, so that fewer words differ.
 _WORDS = re.compile(r"[^\W\d_]+(?=[.,]+(?:[\x20\x09-\x0D]|\Z))|[^\x20\x09-\x0D]+")
 
