@@ -1,7 +1,7 @@
 """Column expressions shared by the operators (all built-in Spark functions)."""
 
 from marketlens.functions.columns import (
-    TIME_FORMAT,
+    TIME_PATTERN,
     clip,
     hours_between,
     parse_time,
@@ -14,7 +14,7 @@ from marketlens.functions.columns import (
 )
 
 __all__ = [
-    "TIME_FORMAT",
+    "TIME_PATTERN",
     "clip",
     "hours_between",
     "parse_time",

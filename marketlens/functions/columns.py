@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Layout of every time value in the raw exports.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 _SECONDS_PER_DAY = 86400
 
@@ -21,9 +21,8 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_time(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; anything else is null."""
-    parsed = F.try_to_timestamp(_col(c), F.lit(TIME_FORMAT))
-    return parsed.cast("timestamp_ntz")
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``, whatever the session's time zone; anything else is null."""
+    return F.when(_col(c).rlike(TIME_PATTERN), _col(c).try_cast("timestamp_ntz"))
 
 
 def seconds_between(end: Column | str, start: Column | str) -> Column:
