@@ -148,6 +148,7 @@ def _scan(items, window: int, text_col: str):
         for batch in batches:
             counts = np.zeros(batch.num_rows, np.int64)
             spans, met = (c.to_pylist() for c in batch.columns[-2:])
+            spans = [[tuple(s.values()) for s in x] for x in spans]
             texts = batch.column(batch.schema.get_field_index(text_col))
             for lo, hi, rows, data in text_slices(texts):
                 start, end, first, words = _words(data, rows)
@@ -174,7 +175,7 @@ _SPAN_TYPE = pa.list_(pa.struct([(n, pa.int32()) for n in ("first", "last", "sta
 def _merge(old: list, new: list[tuple[int, int, int, int]]) -> list:
     """Join runs that overlap (first word, word after the last, first byte, byte after the last)."""
     out: list = []
-    for run in sorted([*(tuple(x.values()) if isinstance(x, dict) else x for x in old), *new]):
+    for run in sorted([*old, *new]):
         if out and run[0] < out[-1][1]:
             a = out.pop()
             run = (a[0], max(a[1], run[1]), a[2], max(a[3], run[3]))
