@@ -84,13 +84,14 @@ def items_by_order(items: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
-    """Orders with normalised status and parsed times (bad time text → null)."""
+def clean_orders(orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Orders with normalised status and parsed times (bad time text → null), and the ``extra`` columns as they are."""
     return orders.select(
         "order_id",
         "customer_id",
         normalise_status("order_status").alias("order_status"),
         *[parse_time(c).alias(c) for c in ORDER_TIME_COLUMNS],
+        *extra,
     )
 
 
@@ -161,6 +162,19 @@ def build_fact_order_items(items: DataFrame) -> DataFrame:
     )
 
 
+def month_label(c: Column | str) -> Column:
+    """Month of a date or time as ``yyyy-MM``, the name of its folder."""
+    return F.date_format(c, "yyyy-MM")
+
+
+def with_purchase_month(rows: DataFrame, orders: DataFrame | None) -> DataFrame:
+    """Rows with an ``order_id`` plus the purchase month of that order (null without a known order or time)."""
+    if orders is None:
+        return rows.withColumn("purchase_month", F.lit(None).cast("string"))
+    months = orders.groupBy("order_id").agg(month_label(F.min(parse_time("order_purchase_timestamp"))).alias("purchase_month"))
+    return rows.join(months, "order_id", "left")
+
+
 def delivered_customer_totals(fact_orders: DataFrame) -> DataFrame:
     """Per person over delivered orders: first/last purchase, count, spend, mean review."""
     return (
@@ -319,6 +333,8 @@ __all__ = [
     "delivered_customer_totals",
     "first_review_by_order",
     "items_by_order",
+    "month_label",
     "normalise_status",
     "payments_by_order",
+    "with_purchase_month",
 ]

@@ -5,40 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.etl import build_fact_orders
-from marketlens.plans.common import output_dir, raw
-from marketlens.sources import write_table
-
-
-def merge_orders(
-    existing_fact: DataFrame,
-    increment_orders: DataFrame,
-    customers: DataFrame | None,
-    payments: DataFrame | None,
-    reviews: DataFrame | None,
-    items: DataFrame | None,
-) -> DataFrame:
-    """Existing fact rows whose id is not in the increment, plus the increment's rows
-    rebuilt as the order fact defines them: one row per order id, no duplicates.
-
-    If an id appears several times in the increment, the last row (by the
-    increment's own order) wins.
+from marketlens.operators.etl import build_fact_orders, month_label
+from marketlens.plans.common import raw
+from marketlens.session import materialize
+
+
+MONTH = "purchase_month"
+
+
+def latest_orders(increment: DataFrame) -> DataFrame:
+    """One row per order id: the last one in the increment's own order."""
+    seq = increment.withColumn("_seq", F.monotonically_increasing_id())
+    return seq.groupBy("order_id").agg(F.max_by(F.struct(*increment.columns), "_seq").alias("r")).select("r.*")
+
+
+def merge_into_table(spark: SparkSession, data_dir: str, table_path: str, increment_orders: DataFrame) -> DataFrame:
+    """Merge an order increment into the order fact at ``table_path``, which has a folder per purchase month.
+
+    New ids are inserted and known ids replaced by the increment's row, rebuilt as the order fact
+    defines it. Only rows of the increment's orders are summarised, and only the months that lose or
+    gain rows are rewritten. The new rows are written aside first, so a merge that was cut short can be run again.
     """
-    seq = increment_orders.withColumn("_seq", F.monotonically_increasing_id())
-    latest = seq.groupBy("order_id").agg(F.max_by(F.struct(*increment_orders.columns), "_seq").alias("r")).select("r.*")
-    rebuilt = build_fact_orders(latest, customers, payments, reviews, items)
-    kept = existing_fact.join(latest.select("order_id"), "order_id", "left_anti")
-    return kept.unionByName(rebuilt)
-
-
-def merge_into_table(
-    spark: SparkSession, data_dir: str, table_path: str, increment_orders: DataFrame, out_dir: str | None = None,
-) -> DataFrame:
-    """Merge an order increment into the fact table at ``table_path``; the merged table is
-    written as a new version (the input table is never modified in place) and returned."""
+    latest = materialize(latest_orders(increment_orders), "increment")
+    ids = latest.select("order_id")
     t = raw(spark, data_dir, "shop_customers", "order_payments", "order_reviews", "order_items")
-    existing = spark.read.parquet(table_path)
-    merged = merge_orders(existing, increment_orders, t.get("shop_customers"), t.get("order_payments"),
-                          t.get("order_reviews"), t.get("order_items"))
-    path = write_table(merged.select(*existing.columns), output_dir(spark, out_dir), "fact_orders")
-    return spark.read.parquet(path)
+
+    def own(name: str) -> DataFrame | None:
+        rows = t.get(name)
+        return None if rows is None else rows.join(ids, "order_id", "left_semi")
+
+    rebuilt = build_fact_orders(latest, t.get("shop_customers"), own("order_payments"), own("order_reviews"), own("order_items"))
+    rebuilt = materialize(rebuilt.withColumn(MONTH, month_label("purchase_date")), "merged-orders")
+    table = spark.read.schema(rebuilt.schema).parquet(table_path)
+    before = table.join(ids, "order_id", "left_semi").select(MONTH)
+    # One row per calendar month, so the list stays small.
+    months = [r[0] for r in before.union(rebuilt.select(MONTH)).distinct().collect()]
+    touched = F.col(MONTH).isin([m for m in months if m is not None]) | (F.col(MONTH).isNull() & F.lit(None in months))
+    kept = table.where(touched).join(ids, "order_id", "left_anti")
+    changed = materialize(kept.unionByName(rebuilt), "changed-months")
+    mode = "dynamic"
+    if changed.select(MONTH).distinct().count() < len(months):
+        # A month lost all its rows; only a full rewrite removes its folder.
+        changed = materialize(table.where(~F.coalesce(touched, F.lit(False))).unionByName(changed), "all-months")
+        mode = "static"
+    changed.repartitionByRange(MONTH, "order_id").sortWithinPartitions(MONTH, "order_id") \
+        .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(MONTH).parquet(table_path)
+    return spark.read.schema(rebuilt.schema).parquet(table_path).drop(MONTH)

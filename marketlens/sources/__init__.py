@@ -12,7 +12,7 @@ from marketlens.sources.sinks import (
     read_table,
     table_exists,
     write_csv,
-    write_json,
+    write_json_document,
     write_table,
 )
 
@@ -26,6 +26,6 @@ __all__ = [
     "read_upload_csv",
     "table_exists",
     "write_csv",
-    "write_json",
+    "write_json_document",
     "write_table",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
@@ -55,9 +56,10 @@ def table_exists(spark: SparkSession, out_dir: str, name: str) -> bool:
         return False
 
 
-def write_json(df: DataFrame, path: str) -> str:
-    """Write rows as JSON lines into one folder (overwrite)."""
-    df.write.mode("overwrite").json(path)
+def write_json_document(df: DataFrame, path: str) -> str:
+    """Write a small report as one JSON array in one file (overwrite)."""
+    rows = F.to_json(F.collect_list(F.struct(*df.columns)), {"ignoreNullFields": "false"})
+    df.agg(rows.alias("value")).write.mode("overwrite").text(path)
     return path
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions import parse_time
 from marketlens.operators.etl import clean_orders, payments_by_order
+from marketlens.session import materialize
 from marketlens.sources import RAW_SCHEMAS
 
 ORDER_COLUMNS = (
@@ -56,8 +57,7 @@ def start_order_ingest(
             *RAW_SCHEMAS["shop_orders"].fieldNames(), F.col("_reason").alias("reason"), "_batch", "_seq"),
             quarantine_dir, batch_id)
         good = checked.where(F.col("_reason").isNull())
-        _write_batch(clean_orders(good.drop("_reason")).select(*ORDER_COLUMNS).join(
-            good.select("order_id", "_batch", "_seq"), "order_id"), table_dir, batch_id)
+        _write_batch(clean_orders(good, ("_batch", "_seq")), table_dir, batch_id)
         tagged.unpersist()
 
     writer = order_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(handle).option(
@@ -84,13 +84,13 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Maintain delivered GMV and orders per purchase day from the order stream.
 
-    Payments are summarised per order once (static side of a stream-static
-    join). Order ids are unique in the order export, so every streamed row
+    Payments are summarised per order and written once, before the stream starts
+    (static side of a stream-static join). Order ids are unique in the order export, so every streamed row
     is one order. The aggregation keeps one state row per calendar day and
     no watermark: a row arriving however late still updates its day, and
     the state stays as small as the calendar.
     """
-    pay = payments_by_order(payments).select("order_id", "total_payment_brl")
+    pay = materialize(payments_by_order(payments).select("order_id", "total_payment_brl"), "payments")
     orders = order_stream(spark, source_dir, max_files_per_trigger).select(
         "order_id", F.lower(F.trim("order_status")).alias("order_status"),
         parse_time("order_purchase_timestamp").alias("ts"),

@@ -1,8 +1,10 @@
+import json
 import tempfile
 
 import pytest
 
 from marketlens.operators import quality as Q
+from marketlens.plans.quality import raw_rule_checks, raw_table_profile
 from marketlens.sources import RAW_SCHEMAS
 from marketlens.streaming import orders as ST
 from tests import fixtures as fx
@@ -58,6 +60,28 @@ def test_table_profile(spark):
     assert prof["product_weight_g"]["median"] == 500.0 and prof["product_weight_g"]["null_count"] == 1
 
 
+def test_profile_document(spark, tiny_dir, tmp_path):
+    rows = raw_table_profile(spark, tiny_dir, str(tmp_path)).collect()
+    text = "".join(p.read_text() for p in (tmp_path / "raw_profile_json").glob("part-*"))
+    document = json.loads(text)
+    assert {(c["table_name"], c["column_name"]) for c in document} == {(r["table_name"], r["column_name"]) for r in rows}
+    assert all("median" in c for c in document)
+
+
+def test_rule_warnings(spark, tiny_dir, caplog):
+    with caplog.at_level("WARNING", "marketlens.quality"):
+        rows = raw_rule_checks(spark, tiny_dir).collect()
+    assert len(caplog.records) == sum(r["violations"] > 0 for r in rows) > 0
+
+
+def test_order_twice_in_a_batch(spark, tmp_path):
+    rows = [("a", "c1", status, "2021-01-01 10:00:00", None, None, None, None) for status in ("created", "shipped")]
+    spark.createDataFrame(rows, RAW_SCHEMAS["shop_orders"]).coalesce(1).write.parquet(f"{tmp_path}/source")
+    ST.start_order_ingest(spark, *(f"{tmp_path}/{x}" for x in ("source", "table", "quarantine", "checkpoint"))).awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 2
+    assert [r["order_status"] for r in ST.ingested_orders(spark, f"{tmp_path}/table").collect()] == ["shipped"]
+
+
 def test_order_ingest_restart(spark):
     base = tempfile.mkdtemp(prefix="marketlens-stream-test-")
     src = f"{base}/source"
