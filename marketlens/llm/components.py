@@ -40,12 +40,15 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     return now
 
 
-def linked_groups(tables: DataFrame, sketches: DataFrame, alike: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(tables: DataFrame, sketches: DataFrame, alike: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame],
+                  narrow: Callable[[DataFrame], DataFrame] | None = None, first_key: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Groups of nodes that are similar, directly or over others, among those that meet in a hash table.
 
     ``tables`` has ``key``, ``node`` and ``weight`` (a node with more weight is likelier in the middle of a group), and
     ``sketches`` a ``sketch`` for each ``node``. ``alike`` says from two sketches whether a pair (a, b) is worth a look, and
     ``confirm`` returns the pairs that are similar indeed. The result is that of ``connected_components``.
+    ``narrow`` may take the nodes left for the second step and return closer sketches of them, without nodes that can't have links.
+    ``first_key`` says from two such sketches which of the common keys makes the pair, so that it is made once.
 
     First each key links its nodes to its heaviest one, which settles a large group with one
     comparison for each member. Then nodes that share a key but not yet a group are compared pair by pair. No pair
@@ -59,9 +62,17 @@ def linked_groups(tables: DataFrame, sketches: DataFrame, alike: Callable[[Colum
     groups = connected_components(links, "a", "b")
     placed = met.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi").select("key")
-    rest = materialize(placed.join(apart, "key").join(sketches.select("node", "sketch"), "node"), "apart")
+    rest = placed.join(apart, "key")
+    if narrow:
+        rest = materialize(rest, "apart")
+        sketches = materialize(narrow(rest.select("node").distinct()), "closer-sketches")
+    rest = materialize(rest.join(sketches.select("node", "sketch"), "node"), "apart")
     s, t = rest.alias("s"), rest.alias("t")
-    pairs = s.join(t, (F.col("s.key") == F.col("t.key")) & (F.col("s.node") < F.col("t.node")) & (F.col("s.root") != F.col("t.root")) & alike(F.col("s.sketch"), F.col("t.sketch")))
+    sketch = F.col("s.sketch"), F.col("t.sketch")
+    wanted = (F.col("s.node") < F.col("t.node")) & (F.col("s.root") != F.col("t.root")) & alike(*sketch)
+    if first_key:
+        wanted &= F.col("s.key") == first_key(*sketch)
+    pairs = s.join(t, (F.col("s.key") == F.col("t.key")) & wanted)
     pairs = materialize(pairs.select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct(), "pairs")
     if pairs.isEmpty():
         return groups

@@ -55,7 +55,8 @@ def _signatures(words: int):
                 parts[lo + full] = mix(reduce(lambda x, y: mix(x) + y, np.moveaxis(key, 2, 0)) ^ place)
                 two = np.unpackbits((least & np.uint64(3)).astype(np.uint8)[:, :, None], axis=2, bitorder="little")[:, :, :2]
                 sketch[lo + full] = np.packbits(two.reshape(len(full), -1), axis=1).view(np.uint64)
-            lists = [pa.ListArray.from_arrays(np.arange(0, n * x.shape[1] + 1, x.shape[1], dtype=np.int32), x.reshape(-1).view(np.int64)) for x in (parts, sketch)]
+            short = (parts >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            lists = [pa.ListArray.from_arrays(np.arange(0, n * x.shape[1] + 1, x.shape[1], dtype=np.int32), x.reshape(-1)) for x in (short, sketch.view(np.int64))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(node), *lists], ["id", "n_shingles", "node", "parts", "sketch"])
 
     return run
@@ -82,19 +83,43 @@ def _full_sets(words: int, bitmap):
 
 
 def _alike(percent: int):
-    """Whether two sketches leave the similarity possible: 4 standard deviations of room."""
+    """Whether two sketches leave the similarity possible.
+
+    The sizes and the number of shingles that can be in common decide for certain; the minimum hashes leave 4 standard deviations of room.
+    """
     n = PARTS * HASHES * 2
     miss = 0.75 * (1 - percent / 100)
     limit = int(n * miss + 4 * (n * miss * (1 - miss)) ** 0.5) + 1
 
     def test(x: Column, y: Column) -> Column:
+        most = F.least(x["shared"], y["shared"])
         # Two bits stand for each minimum hash; it differs if either bit does.
-        odd = [x[i].bitwiseXOR(y[i]) for i in range(_LONGS)]
-        return reduce(lambda a, b: a + b, [F.bit_count(o.bitwiseOR(F.shiftrightunsigned(o, 1)).bitwiseAND(0x5555555555555555)) for o in odd]) <= limit
+        odd = [x["bits"][i].bitwiseXOR(y["bits"][i]) for i in range(_LONGS)]
+        differ = reduce(lambda a, b: a + b, [F.bit_count(o.bitwiseOR(F.shiftrightunsigned(o, 1)).bitwiseAND(0x5555555555555555)) for o in odd])
+        return (100 * most >= percent * (x["size"] + y["size"] - most)) & (differ <= limit)
 
     return test
 
 
+def _first_key(x: Column, y: Column) -> Column:
+    """Key of the first table that two nodes share, from their parts."""
+    return F.xxhash64(*[F.get(F.array_intersect(x[side], y[side]), F.lit(0)) for side in ("left", "right")])
+
+
+def _closer_sketches(nodes: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sketches with the parts of the keys, in which ``shared`` leaves out the shingles that none of the other ``nodes`` has.
+
+    Copies with many edits of their own are far from each other though every one is close to the
+    original; they drop out here, before pairs are made.
+    """
+    alone = sets.join(nodes, "node").select("node", F.explode("shingles").alias("shingle")).groupBy("shingle") \
+        .agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    size = F.col("sketch.size")
+    left = sketches.join(nodes, "node").join(alone, "node", "left").withColumn("shared", size - F.coalesce("alone", F.lit(0)))
+    return left.where(100 * F.col("shared") >= percent * size).select("node", F.struct(
+        "sketch.bits", "sketch.size", "shared", F.slice("parts", 1, PARTS).alias("left"), F.slice("parts", PARTS + 1, PARTS).alias("right")).alias("sketch"))
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     one = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
@@ -118,12 +143,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = materialize(texts.mapInArrow(_signatures(words), "id long, n_shingles long, node long, parts array<long>, sketch array<long>"), "minhash")
+    signed = materialize(texts.mapInArrow(_signatures(words), "id long, n_shingles long, node long, parts array<int>, sketch array<long>"), "minhash")
     nodes = materialize(signed.where("n_shingles > 0 and id is not null").groupBy("node")
-                        .agg(F.first(F.struct("parts", "sketch")).alias("s")).select("node", "s.*"), "nodes")
+                        .agg(F.first(F.struct("parts", F.struct(F.col("sketch").alias("bits"), F.col("n_shingles").alias("size"), F.col("n_shingles").alias("shared")).alias("sketch"))).alias("s"))
+                        .select("node", "s.*"), "nodes")
     part = nodes.select("node", F.posexplode("parts").alias("at", "part"))
-    shared = part.groupBy("part").count().where("count > 1").select("part")
-    sides = part.join(shared, "part").groupBy("node").agg(*[
+    shared = part.groupBy("at", "part").count().where("count > 1").select("at", "part")
+    sides = part.join(shared, ["at", "part"]).groupBy("node").agg(*[
         F.collect_list(F.when(F.col("at") < PARTS if left else F.col("at") >= PARTS, F.col("part"))).alias(name)
         for left, name in ((True, "left"), (False, "right"))])
     tables = materialize(sides.withColumn("weight", F.size("left") * F.size("right")).select("node", "weight", F.explode("left").alias("l"), "right")
@@ -132,7 +158,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bitmap = spark.sparkContext.broadcast(membership_bitmap(tables.select("node").distinct(), "node"))
     sets = materialize(texts.where("id is not null").select("text").mapInArrow(_full_sets(words, bitmap), "node long, shingles array<long>")
                        .groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
-    groups = linked_groups(tables, nodes.select("node", "sketch"), _alike(percent), lambda pairs: _confirm(pairs, sets, percent))
+    groups = linked_groups(tables, nodes.select("node", "sketch"), _alike(percent), lambda pairs: _confirm(pairs, sets, percent),
+                           lambda left: _closer_sketches(left, nodes, sets, percent), _first_key)
     member = signed.select("id", "n_shingles", "node").join(groups, "node", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
     least = member.where("root is not null and id is not null").groupBy("root").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
     out = member.join(least.select("root", "least"), "root", "left")
