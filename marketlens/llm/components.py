@@ -94,6 +94,19 @@ def membership_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) ->
     return out.view(np.uint64)
 
 
+def repeated_keys(keyed: DataFrame, bits: int = BITMAP_BITS) -> DataFrame:
+    """The rows of ``keyed`` whose ``key`` other rows have too, and a few more.
+
+    Only counts of the keys are shuffled. They set bits in a map of ``2**bits`` bits; as its size is fixed, it may be
+    broadcast however many keys there are. The fuller it is, the more single keys stay.
+    """
+    low = F.col("key").bitwiseAND((1 << bits) - 1)
+    at, bit = F.shiftright(low, 6), F.expr("1L << cast(key & 63 as int)")
+    several = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    marks = materialize(several.groupBy(at.alias("__at")).agg(F.bit_or(bit).alias("__bits")), "repeated-keys")
+    return keyed.join(F.broadcast(marks), at == F.col("__at")).where(F.col("__bits").bitwiseAND(bit) != 0).drop("__at", "__bits")
+
+
 def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys (64-bit) may be members."""
     low = keys.view(np.uint64) & np.uint64(len(bitmap) * 64 - 1)
