@@ -85,11 +85,13 @@ def person_features(
     translation: DataFrame | None,
     customers: DataFrame,
     horizon_days: int,
+    categories: DataFrame | None = None,
 ) -> DataFrame:
     """Observation features (purchase < snapshot) plus window figures in [snapshot, end].
 
     Carries ``first_purchase``, ``_window_orders`` and ``_window_spend`` for
     the label/target and ordered splits; callers pick their columns.
+    ``categories`` (product_id, category_en) may stand in for the product tables.
     """
     d = buying_orders(fact_orders)
     end, snapshot = _snapshot(d, horizon_days)
@@ -101,7 +103,9 @@ def person_features(
         F.count_if(in_window).alias("_window_orders"),
         F.coalesce(F.sum(F.when(in_window, F.col("total_payment_brl"))), F.lit(0.0)).alias("_window_spend"),
     ).where(F.col("frequency") > 0)
-    ip = _item_profile(d.where(obs), items, english_category_by_product(products, translation))
+    if categories is None:
+        categories = english_category_by_product(products, translation)
+    ip = _item_profile(d.where(obs), items, categories)
     j = per.join(ip, "customer_unique_id", "left").join(person_state(customers), "customer_unique_id", "left")
     age = whole_days("_last", "first_purchase")
     return j.select(
@@ -119,18 +123,18 @@ def person_features(
 
 
 def churn_features(fact_orders, items, products, translation, customers, horizon_days: int = 90,
-                   keep_first_purchase: bool = False) -> DataFrame:
+                   keep_first_purchase: bool = False, categories: DataFrame | None = None) -> DataFrame:
     """One row per person with history before the snapshot; ``churned_90d`` = no order in the window."""
-    p = person_features(fact_orders, items, products, translation, customers, horizon_days)
+    p = person_features(fact_orders, items, products, translation, customers, horizon_days, categories)
     p = p.withColumn("churned_90d", F.when(F.col("_window_orders") > 0, 0).otherwise(1).cast("int"))
     extra = ["first_purchase"] if keep_first_purchase else []
     return p.select(*CHURN_COLUMNS, *extra)
 
 
 def clv_features(fact_orders, items, products, translation, customers, horizon_days: int = 365,
-                 keep_first_purchase: bool = False) -> DataFrame:
+                 keep_first_purchase: bool = False, categories: DataFrame | None = None) -> DataFrame:
     """One row per person with history; ``clv_12m_brl`` = spend in the following window."""
-    p = person_features(fact_orders, items, products, translation, customers, horizon_days)
+    p = person_features(fact_orders, items, products, translation, customers, horizon_days, categories)
     p = p.withColumn("clv_12m_brl", F.col("_window_spend"))
     extra = ["first_purchase"] if keep_first_purchase else []
     return p.select(*CLV_COLUMNS, *extra)
