@@ -31,12 +31,14 @@ _LETTERS = "[^\\W\\d_]"
 #: Patterns by kind, each with a text that must occur for it to be tried (null: any digit).
 PATTERNS: dict[str, tuple[str | None, re.Pattern]] = {
     "email": ("@", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+")),
-    "secret": ("=", re.compile(r"(?<=password=)\S+|(?<=secret=)\S+|(?<=token=)\S+")),
     "key": ("AKIA", re.compile(r"\bAKIA[A-Z0-9]{16}\b")),
     "ip": (None, re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)")),
     "card": (None, re.compile(r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)")),
     "phone": (None, re.compile(r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3}(?!\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])")),
 }
+#: A value after its name, in any case: in quotes (group 2), or up to the next space (group 3).
+SECRET = re.compile(r"""(?:password|secret|token)[\\"'`]*[ \t]*[=:]{1,2}>?[ \t]*(?:(["'`])((?:\\.|(?!\1)[^\\\n])+)\1|[\\"'`]*(\S*\w))""", re.I)
+_SECRETS = ("password", "secret", "token")
 PERSON = re.compile(rf"\b(?:(?:{_TITLES})\.? (?:({'|'.join(_KINDS)}) )?|({'|'.join(_KINDS)}) )([A-ZÀ-ÖØ-ÞА-Я]{_LETTERS}+)\b")
 _NAMED = re.compile(rf"\b(?:{_TITLES}|{'|'.join(_KINDS)})\b")
 _DIGIT = re.compile(r"[0-9]")
@@ -49,6 +51,9 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     for kind, (mark, pattern) in PATTERNS.items():
         if digits if mark is None else mark in text:
             found += [(m.start(), m.end(), kind, m.group()) for m in pattern.finditer(text)]
+    low = text.lower()
+    if any(name in low for name in _SECRETS):
+        found += [(*m.span(m.lastindex), "secret", m.group(m.lastindex)) for m in SECRET.finditer(text)]
     if _NAMED.search(text):
         for m in PERSON.finditer(text):
             found += [(m.start(g), m.end(g), kind, m.group(g)) for g, kind in ((1, "given"), (2, "given"), (3, "surname")) if m.group(g)]
@@ -79,13 +84,13 @@ class Surrogates:
             yield from hmac.digest(self.key, "\0".join([*parts, str(n)]).encode(), hashlib.sha256)
             n += 1
 
-    def _like(self, text: str, numbers: Iterator[int]) -> str:
-        """Other characters of the same classes; separators stay."""
+    def _like(self, text: str, numbers: Iterator[int], letters: int = 26) -> str:
+        """Other characters of the same classes, from the first ``letters`` of the alphabet; separators stay."""
         def swap(c: str) -> str:
             if c.isdigit():
                 return str((next(numbers) * 256 + next(numbers)) % 10)
             if c.isalpha():
-                return chr((65 if c.isupper() else 97) + (next(numbers) * 256 + next(numbers)) % 26)
+                return chr((65 if c.isupper() else 97) + (next(numbers) * 256 + next(numbers)) % letters)
             return c
 
         return "".join(map(swap, text))
@@ -115,6 +120,8 @@ class Surrogates:
             return own[:-10] + self._like(own[-10:], numbers)
         if kind == "key":
             return own[:4] + self._like(own[4:], numbers)
+        if kind == "secret":  # short ones grow when all others of their length are taken
+            return self._like(own + "a" * (attempt // 4), numbers, 6 if re.fullmatch("[0-9a-fA-F]+", own) else 26)
         return self._like(own, numbers)
 
     def write(self, kind: str, value: str, attempt: int) -> str:
