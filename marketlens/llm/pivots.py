@@ -19,13 +19,18 @@ TILE = 1024
 
 
 def choose_pivots(vectors: np.ndarray, most: int = PIVOTS) -> np.ndarray:
-    """Unit vectors that lie well apart, in the order given."""
+    """Unit vectors that lie well apart, in the order given, but two at least: vectors are compared only if they share two.
+
+    With so few, all vectors share them, so none of their links is missed.
+    """
     chosen = np.zeros((0, vectors.shape[1]))
     for v in vectors:
         if len(chosen) == most:
             break
         if not len(chosen) or (chosen @ v).max() <= APART:
             chosen = np.vstack([chosen, v])
+    if len(chosen) == 1 < len(vectors):
+        chosen = np.vstack([chosen, vectors[1 + np.argmin(vectors[1:] @ chosen[0])]])
     return chosen
 
 
