@@ -16,8 +16,10 @@ from marketlens.session import materialize
 
 #: Given names that may replace each other: by script and gender.
 GIVEN = {
-    "latin female": "Anna Clara Elena Emma Hannah Ines Julia Laura Lucia Maria Marie Nora Olivia Paula Sarah Sofia".split(),
-    "latin male": "Adam Carlos Daniel David Felix Hugo James John Juan Lucas Louis Martin Paul Peter Simon Thomas".split(),
+    "latin female": "Anna Clara Elena Emma Hannah Ines Julia Laura Lucia Maria Marie Nora Olivia Paula Sarah Sofia "
+                    "Alice Barbara Camille Carmen Charlotte Christine Claire Elizabeth Emily Isabel Jennifer Jessica Karen Linda Margaret Mary Monika Patricia Petra Sabine Sophie Susan Ursula".split(),
+    "latin male": "Adam Carlos Daniel David Felix Hugo James John Juan Lucas Louis Martin Paul Peter Simon Thomas "
+                  "Andreas Andrew Antonio Charles George Hans Henry Javier Jean Joseph José Jürgen Klaus Manuel Matthew Michael Miguel Philippe Pierre Richard Robert Stefan William Wolfgang".split(),
     "cyrillic female": "Анна Вера Елена Ирина Мария Нина Ольга Татьяна".split(),
     "cyrillic male": "Антон Борис Виктор Иван Михаил Олег Павел Сергей".split(),
 }
@@ -39,7 +41,12 @@ PATTERNS: dict[str, tuple[str | None, re.Pattern]] = {
 #: A value after its name, in any case: in quotes (group 2), or up to the next space (group 3).
 SECRET = re.compile(r"""(?:password|secret|token)[\\"'`]*[ \t]*[=:]{1,2}>?[ \t]*(?:(["'`])((?:\\.|(?!\1)[^\\\n])+)\1|[\\"'`]*(\S*\w))""", re.I)
 _SECRETS = ("password", "secret", "token")
-PERSON = re.compile(rf"\b(?:(?:{_TITLES})\.? (?:({'|'.join(_KINDS)}) )?|({'|'.join(_KINDS)}) )([A-ZÀ-ÖØ-ÞА-Я]{_LETTERS}+)\b")
+_CAPITAL = "[A-ZÀ-ÖØ-ÞА-Я]"
+_PART = re.compile(rf"\b{_CAPITAL}{_LETTERS}+")
+_WORD = rf"{_CAPITAL}(?:{_LETTERS}+|\.|(?=['’]))"
+_NEXT = rf"(?:(?: (?:da|de|del|den|der|di|du|la|le|van|von))* |[-'’]){_WORD}"
+#: All capitalised words after a title, or from a given name on if another follows it.
+PERSON = re.compile(rf"\b(?:(?:(?:{_TITLES})\.? )+({_WORD}(?:{_NEXT})*)|((?:{'|'.join(_KINDS)})(?:{_NEXT})+))")
 _NAMED = re.compile(rf"\b(?:{_TITLES}|{'|'.join(_KINDS)})\b")
 _DIGIT = re.compile(r"[0-9]")
 
@@ -55,8 +62,16 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     if any(name in low for name in _SECRETS):
         found += [(*m.span(m.lastindex), "secret", m.group(m.lastindex)) for m in SECRET.finditer(text)]
     if _NAMED.search(text):
+        surnames = set()
         for m in PERSON.finditer(text):
-            found += [(m.start(g), m.end(g), kind, m.group(g)) for g, kind in ((1, "given"), (2, "given"), (3, "surname")) if m.group(g)]
+            parts = list(_PART.finditer(text, *m.span(m.lastindex)))
+            for part in parts:
+                kind = "given" if part.group() in _KINDS and part is not parts[-1] else "surname"
+                found.append((*part.span(), kind, part.group()))
+                if kind == "surname":
+                    surnames.add(part.group().lower())
+        if surnames:  # also where they stand alone
+            found += [(*m.span(), "surname", m.group()) for m in _PART.finditer(text) if m.group().lower() in surnames]
     out: list = []
     for e in sorted(found, key=lambda e: (e[0], -e[1])):
         if not out or e[0] >= out[-1][1]:
@@ -177,6 +192,9 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
     ones, none of which is another entity of the corpus: surrogates that clash are drawn again until none
     does. Names keep gender and script, numbers their separators, cards a valid check digit.
 
+    A name is found after a title or from a listed given name on, and then wherever its surname stands in the same text.
+    Names that only ever stand without a title or a listed given name stay.
+
     All rows and columns stay, with ``entities_replaced`` added; null texts stay null. Without the key nobody can tell what a surrogate stands for.
     """
     texts = docs.select(F.xxhash64(F.col(text_col).cast("string")).alias("doc"), F.col(text_col).cast("string").alias("text")).where("text is not null")
