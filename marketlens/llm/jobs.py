@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import archives, contamination, lines, near_dedup, pieces, pivots, quality, surrogates, token_blocks, toxicity
+from marketlens.llm import archives, chat, collocations, contamination, lines, near_dedup, pieces, pivots, quality, surrogates, token_blocks, toxicity, whitening
+from marketlens.session import materialize
 
 #: The id that ends each document in token files.
 END_ID = 2
@@ -87,3 +88,44 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_data_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates for personal data."""
     return surrogates.replace_entities(_table(spark, data_dir, "documents"), os.environ.get(KEY_VARIABLE, "public").encode())
+
+
+#: Components and phrases that the reports of whole tables list.
+COMPONENTS, PHRASES = 32, 2000
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings along their main components, in fixed-point form, with how well the components hold.
+
+    Entries become whole numbers (64ths, moved by a million), so that each vector's squared ``deviation`` from
+    the mean, times the squared number of rows, is exact. It fails rather than overflow, from some ten million rows on.
+    """
+    vectors = whitening.usable(_table(spark, data_dir, "embeddings"), "embedding")
+    fixed = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    whole = materialize(vectors.select("vec_id", fixed.alias("embedding")), "whole-vectors")
+    fitted = whitening.fit_whitening(whole)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None or not len(fitted.variances):
+        return spark.createDataFrame([], schema)
+    out = materialize(whitening.whiten(whole, fitted, COMPONENTS), "whitened")
+    error = whitening.identity_error(out)
+    n, sums = F.lit(fitted.n).cast("long"), F.array(*[F.lit(s).cast("long") for s in fitted.sums])
+    apart = F.zip_with("embedding", sums, lambda x, s: (n * x - s) * (n * x - s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x)
+    share = F.array(*[F.lit(float(v / fitted.total)) for v in fitted.variances[:COMPONENTS]])
+    rows = out.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", share[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def conversation_texts(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest what the formatted text gives back: all turns, and the texts that a model learns."""
+    back = chat.read_conversations(materialize(chat.format_conversations(turns), "conversations"))
+    every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learnt = F.array_join("learnt", "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(every.cast("binary"), 256).alias("turns_sha256"), F.length(learnt).cast("long").alias("loss_chars"),
+                       F.sha2(learnt.cast("binary"), 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), PHRASES)
