@@ -20,10 +20,14 @@ WORDS, SUPPORT = 3, 10
 SHARDS = 5
 #: A phrase is part of a longer one if that makes up this share of its occurrences, in percent.
 PART = 50
-#: Bits of the map that tells tasks which phrases may be candidates (8 MB).
-MAP_BITS = 26
+#: Bits of the map that tells tasks which phrases may be candidates (4 MB).
+MAP_BITS = 25
 #: Distinct phrases that a task counts before it passes the counts on.
-_HELD = 2_000_000
+_HELD = 1_000_000
+#: Ranges of keys for each task that looks for frequent ones.
+BUCKETS = 16
+#: Bytes of text whose phrases are found at once.
+_SLICE = 1 << 19
 _GAP = byte_class((0x20, 0x20), (0x09, 0x09))
 _BREAK = byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -36,7 +40,7 @@ def _phrases(texts: pa.Array, groups: pa.Array) -> Iterator[tuple]:
     ``groups`` has a number for each row that sets the keys of different groups apart.
     """
     groups = groups.to_numpy().view(np.uint64)
-    for lo, hi, rows, data in text_slices(texts):
+    for lo, hi, rows, data in text_slices(texts, _SLICE):
         start, end, first = find_words(data, rows, ~(_GAP | _BREAK))
         if not len(start):
             continue
@@ -62,44 +66,100 @@ def _phrases(texts: pa.Array, groups: pa.Array) -> Iterator[tuple]:
         yield plain, np.bincount(row, minlength=len(texts)), *(np.concatenate(x) for x in zip(*found))
 
 
-def _mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of all phrases with their numbers, added up over many texts, and the shard of this task."""
-    shard = TaskContext.get().partitionId() % SHARDS
-    held, waiting = [], 0
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the index at which each first occurs, and their total counts."""
+    own, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    return own, first, np.bincount(at, np.concatenate(counts)).astype(np.int64)
 
-    def flush() -> pa.RecordBatch:
-        nonlocal held, waiting
-        own, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
+
+def _mine(buckets: int):
+    starts = (np.arange(buckets) * ((1 << 64) // buckets)).astype(np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keys of all phrases with their counts, packed by range of keys, and the shard of this task."""
+        shard = TaskContext.get().partitionId() % SHARDS
         held, waiting = [], 0
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(own), shard, np.int32)), pa.array(own.view(np.int64)), pa.array(counts)], ["shard", "key", "n"])
+
+        def flush() -> pa.RecordBatch:
+            nonlocal held, waiting
+            keys, _, counts = _add_up(*zip(*held))
+            held, waiting = [], 0
+            at = np.append(np.searchsorted(keys, starts), len(keys)).astype(np.int32)
+            packed = [pa.Array.from_buffers(pa.binary(), buckets, [None, pa.py_buffer(8 * at), pa.py_buffer(x)]) for x in (keys, counts)]
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array(np.full(buckets, shard)), *packed], ["bucket", "shard", "keys", "counts"])
+
+        for batch in batches:
+            for _, _, _, keys, _, _ in _phrases(batch.column(2), batch.column(1)):
+                held.append(np.unique(keys, return_counts=True))
+                waiting += len(held[-1][0])
+                if waiting > _HELD:
+                    yield flush()
+        if held:
+            yield flush()
+
+    return run
+
+
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys that some shard finds often enough, and that may be frequent in all. Rows come sorted by bucket."""
+    support = -(-SUPPORT // SHARDS)
+    shards: dict[int, list] = {}
+    now, waiting = None, 0
+
+    def flush() -> pa.RecordBatch:
+        nonlocal waiting
+        found = []
+        for parts in shards.values():
+            keys, _, counts = _add_up(*zip(*parts))
+            found.append((keys[counts >= support], counts[counts >= support]))
+        shards.clear()
+        waiting = 0
+        # A shard that hasn't found a phrase has at most one occurrence too few.
+        keys, _, spare = _add_up(*zip(*((k, n - (support - 1)) for k, n in found)))
+        return pa.RecordBatch.from_arrays([pa.array(keys[spare + SHARDS * (support - 1) >= SUPPORT].view(np.int64))], ["key"])
 
     for batch in batches:
-        for _, _, _, keys, _, _ in _phrases(batch.column(2), batch.column(1)):
-            held.append(np.unique(keys, return_counts=True))
-            waiting += len(held[-1][0])
-            if waiting > _HELD:
+        for bucket, shard, keys, counts in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2), batch.column(3)):
+            if bucket != now and waiting > _HELD:
                 yield flush()
-    if held:
+            now = bucket
+            if keys.as_buffer().size:
+                shards.setdefault(shard, []).append((np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.int64)))
+                waiting += len(shards[shard][-1][0])
+    if waiting:
         yield flush()
 
 
 def _count(bitmap):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Numbers of the phrases that may be candidates; a null phrase stands for all words."""
+        held, waiting = [], 0
+
+        def flush() -> pa.RecordBatch:
+            nonlocal held, waiting
+            keys, counts, names, phrases = zip(*held)
+            held, waiting = [], 0
+            _, at, total = _add_up(keys, counts)
+            return pa.RecordBatch.from_arrays([*(pa.concat_arrays(x).take(pa.array(at)) for x in (names, phrases)), pa.array(total)], ["grp", "phrase", "n"])
+
         for batch in batches:
-            names = batch.column(0)
+            names, groups = batch.column(0), batch.column(1).to_numpy().view(np.uint64)
             for plain, n_words, row, keys, start, end in _phrases(batch.column(2), batch.column(1)):
                 some = np.flatnonzero(in_bitmap(bitmap.value, keys))
-                _, at, counts = np.unique(keys[some], return_index=True, return_counts=True)
+                own, at, counts = np.unique(keys[some], return_index=True, return_counts=True)
                 at = some[at]
                 size = end[at] - start[at]
                 bounds = np.concatenate([[0], np.cumsum(size)])
                 text = plain[np.arange(bounds[-1]) + np.repeat(start[at] - bounds[:-1], size)]
-                phrases = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(text)).cast(pa.string())
+                phrases = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)])
+                held.append((own, counts, names.take(pa.array(row[at])), phrases))
                 full = np.flatnonzero(n_words)
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(row[at])), phrases, pa.array(counts)], ["grp", "phrase", "n"])
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(full)), pa.nulls(len(full), pa.string()), pa.array(n_words[full])], ["grp", "phrase", "n"])
+                held.append((groups[full], n_words[full], names.take(pa.array(full)), pa.nulls(len(full), pa.string())))
+                waiting += len(own) + len(full)
+                if waiting > _HELD:
+                    yield flush()
+        if held:
+            yield flush()
 
     return run
 
@@ -109,12 +169,16 @@ def count_phrases(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``grp``, a number ``id`` for it, and ``text``. The corpus is split in ``SHARDS`` shards. What is frequent
     in the whole corpus is so in proportion in at least one shard; so each shard is mined for phrases of that lower support, and a
-    second pass counts all phrases that some shard has found. Keys are hashes in the first pass and texts in the second,
-    so equal keys can only add work.
+    second pass counts all phrases that some shard has found. It leaves out those that can't reach ``SUPPORT`` even if every
+    shard that hasn't reported them has just too few. Tasks tell phrases apart by
+    64-bit hashes, which fails about three times in 100 million for every million phrases that a task holds at once.
     """
-    mined = texts.mapInArrow(_mine, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-    local = materialize(mined.where(F.col("n") * SHARDS >= SUPPORT).select("key"), "shard-phrases")
-    bitmap = texts.sparkSession.sparkContext.broadcast(membership_bitmap(local, "key", MAP_BITS))
+    spark = texts.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Tasks send packed keys, not a row for each; a task holds the keys of one bucket at a time.
+    packed = texts.mapInArrow(_mine(BUCKETS * n), "bucket long, shard long, keys binary, counts binary").repartition(n, "bucket").sortWithinPartitions("bucket")
+    found = materialize(packed.mapInArrow(_frequent, "key long"), "shard-phrases")
+    bitmap = spark.sparkContext.broadcast(membership_bitmap(found, "key", MAP_BITS))
     counted = texts.mapInArrow(_count(bitmap), "grp string, phrase string, n long").groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
     return materialize(counted.where(F.col("phrase").isNull() | (F.col("n") >= SUPPORT)), "phrases")
 

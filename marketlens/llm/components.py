@@ -88,9 +88,9 @@ def membership_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) ->
     """
     low = F.col(column).bitwiseAND((1 << bits) - 1)
     rows = keys.select(low.alias("low")).selectExpr("low >> 6 as at", "1L << cast(low & 63 as int) as bit") \
-        .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+        .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << (bits - 6), np.int64)
-    out[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    out[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return out.view(np.uint64)
 
 
