@@ -10,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.held import hold
 from marketlens.llm.words import ALNUM, distinct, find_words, hashes, seeds, sums, text_slices
 
 #: Words in a window; a shorter item is one window.
 WINDOW = 10
+#: Shorter items are cut from texts only from so many words on; fewer are common phrases.
+SHORT_ITEM = 5
 #: Bytes of items in one automaton; a larger benchmark is split over several passes.
 BLOCK_BYTES = 1 << 20
 _GRAM = 4
@@ -132,19 +135,9 @@ class ItemAutomaton:
         return out
 
 
-_built: list = [None, 0, None]
-
-
-def _automaton(items: list[tuple[str | None, str]], window: int) -> ItemAutomaton:
-    """The automaton of a broadcast list, built once in each Python process."""
-    if _built[0] is not items or _built[1] != window:
-        _built[:] = items, window, ItemAutomaton(items, window)
-    return _built[2]
-
-
 def _scan(items, window: int, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _automaton(items.value, window)
+        own = hold("items", (items.value, window), lambda: ItemAutomaton(items.value, window))
         for batch in batches:
             counts = np.zeros(batch.num_rows, np.int64)
             spans, met = (c.to_pylist() for c in batch.columns[-2:])
@@ -227,10 +220,14 @@ def _cut(least_words: int, text_col: str):
     return run
 
 
-def remove_contamination(docs: DataFrame, items: DataFrame, least_words: int = WINDOW, most_coverage: float = 0.5, text_col: str = "text", **options) -> DataFrame:
-    """Cut runs of ``least_words`` or more words that a benchmark has too, and drop documents that consist
-    of benchmark windows by more than ``most_coverage`` of their words. Columns stay as they are."""
+def remove_contamination(docs: DataFrame, items: DataFrame, least_words: int = SHORT_ITEM, most_coverage: float = 0.5, text_col: str = "text", **options) -> DataFrame:
+    """Cut benchmark passages, and drop documents that consist of them by more than ``most_coverage`` of their words.
+
+    A passage is a window of an item, or a whole shorter item of ``least_words`` or more words. All columns stay as they are,
+    those named like the columns of ``find_contamination`` too.
+    """
+    own = {c: f"__own_{c}" for c in ("n_words", "spans", "items") if c in docs.columns and c != text_col}
     hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["last"] - s["first"])
-    found = find_contamination(docs, items, text_col=text_col, **options).where(hit <= most_coverage * F.col("n_words"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    found = find_contamination(docs.withColumnsRenamed(own), items, text_col=text_col, **options).where(hit <= most_coverage * F.col("n_words"))
+    columns = [F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns]
     return found.select(*columns, F.col("spans").alias("__spans")).mapInArrow(_cut(least_words, text_col), found.select(*columns).schema)

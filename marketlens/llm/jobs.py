@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from marketlens.session import materialize
 
 #: The id that ends each document in token files.
 END_ID = 2
-#: Environment variable with the secret key of surrogates; without it, a key that anyone can read is used.
+#: Environment variable with the secret key of surrogates; without it, a new key is drawn for each run.
 KEY_VARIABLE = "SURROGATE_KEY"
 
 
@@ -86,8 +87,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def private_data_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with surrogates for personal data."""
-    return surrogates.replace_entities(_table(spark, data_dir, "documents"), os.environ.get(KEY_VARIABLE, "public").encode())
+    """All documents with surrogates for personal data; without a key in the environment, no later run can give the same ones."""
+    key = os.environ.get(KEY_VARIABLE)
+    return surrogates.replace_entities(_table(spark, data_dir, "documents"), key.encode() if key else secrets.token_bytes(32))
 
 
 #: Components and phrases that the reports of whole tables list.

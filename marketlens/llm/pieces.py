@@ -14,13 +14,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.held import hold
 from marketlens.llm.recent import Recent
 
 SPACE = "▁"
-#: Distinct chunks of text a task remembers, and the longest one that it does.
-KEPT_CHUNKS, KEPT_CHARS = 200_000, 64
-#: Pairs of pieces whose test a task remembers.
-KEPT_PAIRS = 500_000
+#: Bytes of encoded chunks of text that a process remembers, and the longest chunk that it does.
+KEPT_BYTES, KEPT_CHARS = 48 << 20, 64
+#: Pairs of pieces whose test a process remembers.
+KEPT_PAIRS = 150_000
 _SLICE = 500
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -44,16 +45,13 @@ class PieceTable:
         self.scores = {own.id_to_piece(i): own.get_score(i) for i in self.ids.values()}
         if any(SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1) for p in self.ids):
             raise ValueError("pieces that reach over white space aren't supported")
-        self.surface = [b"" if own.is_control(i) else " ⁇ ".encode() if own.is_unknown(i) else own.id_to_piece(i).replace(SPACE, " ").encode() for i in range(n)]
-        for value, i in self.bytes.items():
-            self.surface[i] = bytes([value])
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if self.merge(piece) == [piece]:  # others never come out of merging
                 self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         self.fits: dict[tuple[str, str], bool] = {}
-        self.known = Recent(KEPT_CHUNKS, KEPT_CHARS, lambda chunks: map(self._encode_chunk, chunks))
+        self.known = Recent(KEPT_BYTES, KEPT_CHARS, lambda chunks: map(self._encode_chunk, chunks))
 
     def merge(self, text: str) -> list[str]:
         """Merge the neighbours whose union has the best score (the leftmost of equals) until none is left."""
@@ -97,6 +95,20 @@ class PieceTable:
         ids = self.known.look_up(set().union(*split))
         return [np.frombuffer(b"".join(map(ids.__getitem__, chunks)), np.int32) for chunks in split]
 
+
+class PieceTexts:
+    """The text of each piece, for decoding."""
+
+    def __init__(self, model: bytes):
+        own = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+        def surface(i: int) -> bytes:
+            if own.is_byte(i):
+                return bytes([int(own.id_to_piece(i)[3:5], 16)])
+            return b"" if own.is_control(i) else " ⁇ ".encode() if own.is_unknown(i) else own.id_to_piece(i).replace(SPACE, " ").encode()
+
+        self.surface = [surface(i) for i in range(own.get_piece_size())]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; the space put before the first word goes, and a byte that forms no character becomes U+FFFD."""
         raw = b"".join(map(self.surface.__getitem__, ids.tolist()))
@@ -105,14 +117,7 @@ class PieceTable:
 
 #: Merging never crosses the start of a run of spaces or a line break, so these encode independently.
 _CHUNKS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
-_tables: dict[int, PieceTable] = {}
-
 
-def _table(model) -> PieceTable:
-    if model.value not in _tables:
-        _tables.clear()
-        _tables[model.value] = PieceTable(model.value)
-    return _tables[model.value]
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -140,7 +145,7 @@ def encode_pieces(df: DataFrame, model: bytes, text_col: str = "text", ids_col:
     All rows and columns stay; a column named like ``ids_col`` is replaced. ``model`` is the content of a model file.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
-    return _add_column(df, text_col, ids_col, "array<int>", lambda x: _lists(_table(sent).encode(x.to_pylist())))
+    return _add_column(df, text_col, ids_col, "array<int>", lambda x: _lists(hold("pieces", sent.value, lambda: PieceTable(sent.value)).encode(x.to_pylist())))
 
 
 def decode_pieces(df: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -150,6 +155,7 @@ def decode_pieces(df: DataFrame, model: bytes, ids_col: str = "ids", text_col: s
     def texts(lists: pa.Array) -> pa.Array:
         lists = lists if not lists.null_count else pc.if_else(lists.is_null(), pa.scalar([], lists.type), lists)
         at, ids = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-        return pa.array([_table(sent).decode(ids[a:b]) for a, b in zip(at[:-1], at[1:])], pa.string())
+        own = hold("piece texts", sent.value, lambda: PieceTexts(sent.value))
+        return pa.array([own.decode(ids[a:b]) for a, b in zip(at[:-1], at[1:])], pa.string())
 
     return _add_column(df, ids_col, text_col, "string", texts)

@@ -110,7 +110,8 @@ def _fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> tupl
     share = np.log((counts + 1) / (counts.sum(0) + BUCKETS))
     ratio = spark.sparkContext.broadcast(share[:, 1] - share[:, 0] if counts[:, 1].any() else np.zeros(BUCKETS))
     weighed = materialize(known.select("text", "id", "quality", _noise("id", "text").alias("noise")).mapInArrow(_weigh(ratio), "id long, quality int, noise double, weight double"), "weights")
-    seen = weighed.where("quality is not null and weight is not null").select("weight", "quality").toPandas()
+    # One row for each labelled id, however often its document is repeated.
+    seen = weighed.where("quality is not null and weight is not null").groupBy("id").agg(F.min("weight").alias("weight"), F.min("quality").alias("quality")).toPandas()
     least = _least_good(seen["weight"].to_numpy(float), seen["quality"].to_numpy() == 1)
     keyed = weighed.withColumn("key", F.col("weight") * NGRAMS + F.col("noise"))
     k = weighed.where(F.col("weight") >= least).count()

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Iterable
+
+#: About what an entry takes besides the characters of its key and the bytes of its result.
+_ENTRY = 220
 
 
 class Recent:
-    """Two generations: a key that is used again moves to the young one; when that is full, the old one goes."""
+    """Two generations: a key that is used again moves to the young one; when that is full, the old one goes.
+
+    ``size`` bounds both together, in bytes.
+    """
 
-    def __init__(self, size: int, longest: int, make: Callable[[list], Iterable]):
+    def __init__(self, size: int, longest: int, make: Callable[[list[str]], Iterable[bytes]]):
         self.size, self.longest, self.make = size, longest, make
-        self.young: dict = {}
-        self.old: dict = {}
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.used = 0
 
-    def look_up(self, keys: set[Hashable]) -> dict:
+    def look_up(self, keys: set[str]) -> dict[str, bytes]:
         """The results for all keys; those not known are made together. Keys over the longest length aren't kept."""
         young, old = self.young, self.old
         out = {k: v for k in keys if (v := young.get(k)) is not None}
@@ -23,7 +30,9 @@ class Recent:
             missing = [k for k in rest if k not in new]
             new.update(zip(missing, self.make(missing)))
             out.update(new)
-            if len(young) > self.size:
-                self.old, self.young = young, {}
-            self.young.update((k, v) for k, v in new.items() if len(k) <= self.longest)
+            if self.used > self.size // 2:
+                self.old, self.young, self.used = young, {}, 0
+            kept = {k: v for k, v in new.items() if len(k) <= self.longest}
+            self.young.update(kept)
+            self.used += sum(map(len, kept)) + sum(map(len, kept.values())) + _ENTRY * len(kept)
         return out

@@ -17,9 +17,9 @@ from marketlens.session import materialize
 #: Given names that may replace each other: by script and gender.
 GIVEN = {
     "latin female": "Anna Clara Elena Emma Hannah Ines Julia Laura Lucia Maria Marie Nora Olivia Paula Sarah Sofia "
-                    "Alice Barbara Camille Carmen Charlotte Christine Claire Elizabeth Emily Isabel Jennifer Jessica Karen Linda Margaret Mary Monika Patricia Petra Sabine Sophie Susan Ursula".split(),
+                    "Alice Barbara Camille Carmen Charlotte Christine Claire Elizabeth Emily Isabel Jennifer Jessica Karen Linda Margaret Mary Monika Aisha Fatima Priya Ananya Mei Yuki Leila Amina Ingrid Giulia Chiara Beatriz Fernanda Larissa Rebecca Rachel Patricia Petra Sabine Sophie Susan Ursula".split(),
     "latin male": "Adam Carlos Daniel David Felix Hugo James John Juan Lucas Louis Martin Paul Peter Simon Thomas "
-                  "Andreas Andrew Antonio Charles George Hans Henry Javier Jean Joseph José Jürgen Klaus Manuel Matthew Michael Miguel Philippe Pierre Richard Robert Stefan William Wolfgang".split(),
+                  "Andreas Andrew Antonio Charles George Hans Henry Javier Jean Joseph José Wei Ahmed Mohammed Ali Omar Rahul Arjun Hiroshi Kenji Lars Giovanni Marco Mateo Diego João Pedro Rafael Kevin Brian Steven Jürgen Klaus Manuel Matthew Michael Miguel Philippe Pierre Richard Robert Stefan William Wolfgang".split(),
     "cyrillic female": "Анна Вера Елена Ирина Мария Нина Ольга Татьяна".split(),
     "cyrillic male": "Антон Борис Виктор Иван Михаил Олег Павел Сергей".split(),
 }
@@ -32,11 +32,12 @@ _LETTERS = "[^\\W\\d_]"
 
 #: Patterns by kind, each with a text that must occur for it to be tried (null: any digit).
 PATTERNS: dict[str, tuple[str | None, re.Pattern]] = {
-    "email": ("@", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+")),
+    "email": ("@", re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+")),
     "key": ("AKIA", re.compile(r"\bAKIA[A-Z0-9]{16}\b")),
     "ip": (None, re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)")),
     "card": (None, re.compile(r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)")),
-    "phone": (None, re.compile(r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3}(?!\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])")),
+    "social": ("-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
+    "phone": (None, re.compile(r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?![\w-])|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])")),
 }
 #: A value after its name, in any case: in quotes (group 2), or up to the next space (group 3).
 SECRET = re.compile(r"""(?:password|secret|token)[\\"'`]*[ \t]*[=:]{1,2}>?[ \t]*(?:(["'`])((?:\\.|(?!\1)[^\\\n])+)\1|[\\"'`]*(\S*\w))""", re.I)
@@ -113,6 +114,7 @@ class Surrogates:
     def _of(self, kind: str, own: str, attempt: int) -> str:
         """The surrogate of an identity."""
         numbers = self._numbers(kind, own, str(attempt))
+        spare = "a" * (attempt // 3)  # short ones grow, as there may be fewer others of their length than entities
         if kind == "given":
             names = GIVEN[_KINDS[own]]
             shuffled = sorted(names, key=lambda n: hmac.digest(self.key, n.encode(), hashlib.sha256))
@@ -126,7 +128,7 @@ class Surrogates:
             name, _, host = own.partition("@")
             labels = host.split(".")
             fresh = [self._like(x, self._numbers("host", x)) for x in labels[:-1]]
-            return self._like(name, numbers) + "@" + ".".join([*fresh, labels[-1]])
+            return self._like(name + spare, numbers) + "@" + ".".join([*fresh, labels[-1]])
         if kind == "card":
             body = own[0] + self._like(own[1:-1], numbers)
             total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(body)))
@@ -135,8 +137,8 @@ class Surrogates:
             return own[:-10] + self._like(own[-10:], numbers)
         if kind == "key":
             return own[:4] + self._like(own[4:], numbers)
-        if kind == "secret":  # short ones grow when all others of their length are taken
-            return self._like(own + "a" * (attempt // 4), numbers, 6 if re.fullmatch("[0-9a-fA-F]+", own) else 26)
+        if kind == "secret":
+            return self._like(own + spare, numbers, 6 if re.fullmatch("[0-9a-fA-F]+", own) else 26)
         return self._like(own, numbers)
 
     def write(self, kind: str, value: str, attempt: int) -> str:
@@ -189,7 +191,7 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
     """Replace e-mail and IP addresses, phone and card numbers, access keys, passwords and names in every whole text.
 
     The same entity gets the same surrogate in all documents, however it is spelt, and different entities get different
-    ones, none of which is another entity of the corpus: surrogates that clash are drawn again until none
+    ones, none of which (given names apart) is another entity of the corpus: surrogates that clash are drawn again until none
     does. Names keep gender and script, numbers their separators, cards a valid check digit.
 
     A name is found after a title or from a listed given name on, and then wherever its surname stands in the same text.

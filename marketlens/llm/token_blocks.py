@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlens.llm.held import hold
 from marketlens.llm.recent import Recent
 from marketlens.llm.storage import create, new_folder, open_file
 from marketlens.session import materialize
@@ -20,11 +21,12 @@ from marketlens.session import materialize
 MAGIC = b"PFORIDS1"
 #: Ids in a block, the share of them that the packed width must hold, and about how many ids a file gets.
 BLOCK, SHARE, FILE_IDS = 128, 0.9, 2_000_000
-#: Distinct words whose ids a task remembers, and the longest such word in characters.
-KEPT_WORDS, KEPT_CHARS = 350_000, 64
+#: Bytes of encoded words that a process remembers, and the longest such word in characters.
+KEPT_BYTES, KEPT_CHARS = 128 << 20, 64
 _READ_ROWS = 1000
 #: Runs without white space; a full stop or comma after letters is apart, as in the tokenizer, so that fewer words differ.
-_WORDS = re.compile(r"[^\W\d_]+(?=[.,]+(?:[\x20\x09-\x0D]|\Z))|[^\x20\x09-\x0D]+")
+#: Not so after İ: in lower case it ends in a combining dot, which the tokenizer keeps with the punctuation.
+_WORDS = re.compile(r"[^\W\d_İ]+(?=[.,]+(?:[\x20\x09-\x0D]|\Z))|[^\x20\x09-\x0D]+")
 
 
 def _by_width(width: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -102,7 +104,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str, end_id: int):
         self.own, self.end = Tokenizer.from_str(tokenizer), np.array([end_id], np.uint32).tobytes()
-        self.known = Recent(KEPT_WORDS, KEPT_CHARS, self._encode)
+        self.known = Recent(KEPT_BYTES, KEPT_CHARS, self._encode)
         self.closes = np.zeros(self.own.get_vocab_size(), bool)
         self.closes[[i for t, i in self.own.get_vocab().items() if t.endswith("</w>")]] = True
 
@@ -127,7 +129,8 @@ class WordEncoder:
 
 def _write(tokenizer, end_id: int, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number, held, size = WordEncoder(tokenizer.value, end_id), 0, [], 0
+        encode = hold("words", (tokenizer.value, end_id), lambda: WordEncoder(tokenizer.value, end_id))
+        number, held, size = 0, [], 0
 
         def flush() -> pa.RecordBatch:
             nonlocal number, held, size

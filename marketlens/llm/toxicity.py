@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.words import ALNUM, find_words, hashes, mix, seeds, sums, text_slices
 
-#: At most so many labelled documents of each class are learnt from, and so many characters of them in all.
-CLASS_DOCS, SAMPLE_CHARS = 600, 5_000_000
+#: At most so many labelled documents of each class are learnt from, so many characters of them in all, and none with more than LONGEST.
+CLASS_DOCS, CLASS_CHARS, LONGEST = 600, 2_500_000, 250_000
 #: Places for traits with a weight of their own; all others share the one after them.
 BUCKETS = 1 << 18
 #: A word of a toxic document is labelled toxic in training if a trait of it occurs in clean ones at most at this share of its rate in toxic ones.
@@ -150,14 +150,18 @@ def fit(texts: list[str], toxic: np.ndarray) -> Field:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Field:
-    """Fit a field to a sample of at most ``CLASS_DOCS`` labelled documents of each class (``toxic`` 0 or 1), chosen by a hash of the id."""
+    """Fit a field to a sample of at most ``CLASS_DOCS`` labelled documents of each class (``toxic`` 0 or 1), chosen by a hash of the id.
+
+    Texts are learnt from as a whole, up to ``CLASS_CHARS`` characters in each class. Of rows with equal ids one counts.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("id"), "id").limit(CLASS_DOCS) for t in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id")  # no more rows than twice CLASS_DOCS
-    room = SAMPLE_CHARS // (2 * CLASS_DOCS)
-    # A text longer than its share is learnt from in part; scoring reads whole texts.
-    rows = sorted(found.select("id", F.substring("text", 1, 4 * room).alias("text"), "toxic").collect())
+    found = texts.where(F.length("text") <= LONGEST).join(F.broadcast(chosen[0].union(chosen[1])), "id")  # no more ids than twice CLASS_DOCS
+    single = found.groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    before = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0)
+    sized = single.withColumn("chars", F.sum(F.length("text")).over(before)).where(F.col("chars") <= CLASS_CHARS)
+    rows = sorted(sized.select("id", "text", "toxic").collect())
     return fit([r.text for r in rows], np.array([r.toxic == 1 for r in rows], bool))
 
 

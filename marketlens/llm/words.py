@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -46,12 +46,15 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def _power(kind: str, n: int) -> np.ndarray:
-    if len(_powers[kind]) < n:
+    out = _powers[kind]
+    if len(out) < n:
         base = _ODD if kind == "up" else pow(_ODD, -1, 1 << 64)
         steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         steps[0] = 1
-        _powers[kind] = np.cumprod(steps)
-    return _powers[kind]
+        out = np.cumprod(steps)
+        if n <= SLICE_BYTES + 1:  # those for longer texts would fill the memory of all later stages
+            _powers[kind] = out
+    return out
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
