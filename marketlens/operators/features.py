@@ -38,8 +38,9 @@ def person_state(customers: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot(orders: DataFrame, horizon_days: int) -> tuple[Column, Column]:
-    end = orders.agg(F.max("order_purchase_timestamp")).scalar()
+def _snapshot(orders: DataFrame, horizon_days: int, end: Column | None = None) -> tuple[Column, Column]:
+    if end is None:
+        end = orders.agg(F.max("order_purchase_timestamp")).scalar()
     return end, F.timestamp_add("DAY", F.lit(-horizon_days), end)
 
 
@@ -86,15 +87,17 @@ def person_features(
     customers: DataFrame,
     horizon_days: int,
     categories: DataFrame | None = None,
+    end: Column | None = None,
 ) -> DataFrame:
     """Observation features (purchase < snapshot) plus window figures in [snapshot, end].
 
     Carries ``first_purchase``, ``_window_orders`` and ``_window_spend`` for
     the label/target and ordered splits; callers pick their columns.
-    ``categories`` (product_id, category_en) may stand in for the product tables.
+    ``categories`` (product_id, category_en) may stand in for the product tables. ``end`` is the
+    time of the latest purchase, unless given; later orders don't count.
     """
     d = buying_orders(fact_orders)
-    end, snapshot = _snapshot(d, horizon_days)
+    end, snapshot = _snapshot(d, horizon_days, end)
     ts = F.col("order_purchase_timestamp")
     obs = ts < snapshot
     in_window = (ts >= snapshot) & (ts <= end)
@@ -123,9 +126,10 @@ def person_features(
 
 
 def churn_features(fact_orders, items, products, translation, customers, horizon_days: int = 90,
-                   keep_first_purchase: bool = False, categories: DataFrame | None = None) -> DataFrame:
+                   keep_first_purchase: bool = False, categories: DataFrame | None = None,
+                   end: Column | None = None) -> DataFrame:
     """One row per person with history before the snapshot; ``churned_90d`` = no order in the window."""
-    p = person_features(fact_orders, items, products, translation, customers, horizon_days, categories)
+    p = person_features(fact_orders, items, products, translation, customers, horizon_days, categories, end)
     p = p.withColumn("churned_90d", F.when(F.col("_window_orders") > 0, 0).otherwise(1).cast("int"))
     extra = ["first_purchase"] if keep_first_purchase else []
     return p.select(*CHURN_COLUMNS, *extra)

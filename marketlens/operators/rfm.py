@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import ratio_or_zero, round_half_up, whole_days
-from marketlens.operators.stats import bucket_by_edges, global_rank, quintile_of_rank
+from marketlens.operators.stats import bucket_by_edges, global_rank, quintile_of_rank, rank_within
+from marketlens.session import materialize
 
 QUINTILE_EDGES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
@@ -144,6 +145,46 @@ def rfm_segmentation(fact_orders: DataFrame, strict_order: bool = True) -> DataF
     )
 
 
+def segments_at(orders: DataFrame, days: int) -> DataFrame:
+    """Each person's segment at the latest snapshot and at every one ``days`` days before, as long as orders precede it.
+
+    Returns ``customer_unique_id``, ``back`` (0 for the latest snapshot), ``snapshot_date`` and ``rfm_segment``. An order counts at
+    all snapshots after it, so orders are first summed by person and by the earliest snapshot that they count at.
+    """
+    d = buying_orders(orders)
+    latest = d.agg(F.timestamp_add("DAY", F.lit(1), F.max("order_purchase_timestamp"))).scalar()
+    age = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"), latest)
+    earliest = F.floor((age - 1) / F.lit(days * 86_400_000_000)).cast("int")
+    summed = d.groupBy("customer_unique_id", earliest.alias("earliest")).agg(
+        F.max("order_purchase_timestamp").alias("last"), F.count("*").alias("orders"), F.sum("total_payment_brl").alias("spent"))
+    snapshot = F.timestamp_add("DAY", -days * F.col("back"), latest)
+    per = summed.select("*", F.explode(F.sequence(F.lit(0), "earliest")).alias("back")).groupBy("customer_unique_id", "back").agg(
+        F.max("last").alias("last"), F.sum("orders").alias("frequency"), F.coalesce(F.sum("spent"), F.lit(0.0)).alias("monetary"))
+    per = materialize(per.select("*", whole_days(snapshot, "last").alias("recency_days"), F.to_date(snapshot).alias("snapshot_date")), "persons-by-snapshot")
+    edges = per.groupBy("back").agg(F.percentile("recency_days", F.array(*[F.lit(p) for p in QUINTILE_EDGES])).alias("edges"))
+    ranked = rank_within(per, "back", ["frequency", "customer_unique_id"], "f_rank", "persons")
+    ranked = rank_within(ranked.drop("persons"), "back", ["monetary", "customer_unique_id"], "m_rank", "persons")
+    r = F.lit(6) - bucket_by_edges("recency_days", F.col("edges"))
+    # One row for each snapshot.
+    return ranked.join(F.broadcast(edges), "back").select(
+        "customer_unique_id", "back", "snapshot_date",
+        segment_ten(r, quintile_of_rank("f_rank", "persons"), quintile_of_rank("m_rank", "persons")).alias("rfm_segment"))
+
+
+def segment_migration(fact_orders: DataFrame, days: int = 90) -> DataFrame:
+    """Persons by segment at one snapshot and at the next, ``days`` days later; ``New`` are those without an order before the first."""
+    at = segments_at(fact_orders, days)
+    # One entry for each snapshot.
+    person = materialize(at.groupBy("customer_unique_id").agg(F.map_from_entries(F.collect_list(F.struct("back", F.struct("snapshot_date", "rfm_segment")))).alias("at")), "segments")
+    oldest = person.agg(F.max(F.array_max(F.map_keys("at")))).scalar()
+    moves = person.select(F.explode("at").alias("back", "now"), "at").where(F.col("back") < oldest)
+    before = F.try_element_at("at", F.col("back") + 1)["rfm_segment"]
+    counts = moves.groupBy(F.col("now.snapshot_date").alias("snapshot_date"), F.coalesce(before, F.lit("New")).alias("from_segment"),
+                           F.col("now.rfm_segment").alias("to_segment")).agg(F.count("*").alias("persons"))
+    total = F.sum("persons").over(Window.partitionBy("snapshot_date", "from_segment"))
+    return counts.withColumn("pct", 100.0 * F.col("persons") / total)
+
+
 def english_category_by_product(products: DataFrame, translation: DataFrame | None) -> DataFrame:
     """Product id → English category name (null when untranslated or missing)."""
     p = products.groupBy("product_id").agg(F.min("product_category_name").alias("product_category_name"))

@@ -114,6 +114,21 @@ def global_rank(df: DataFrame, order_cols: list[Column | str], rank_col: str = "
     return joined.withColumn(rank_col, F.col("_offset") + within + 1).drop("_pid", "_mid", "_offset")
 
 
+def rank_within(df: DataFrame, group_col: str, order_cols: list[Column | str], rank_col: str = "rank",
+                size_col: str = "group_size") -> DataFrame:
+    """Add each row's rank 1..n by ``order_cols`` within its group, and the group's size.
+
+    One distributed rank over group and order, minus the rows of all groups before, so a group may be spread over many
+    tasks. There must be few groups: a row for each goes through one task. Groups must not be null.
+    """
+    ranked = global_rank(df, [F.col(group_col), *order_cols], "_place")
+    sizes = df.groupBy(F.col(group_col).alias("_group")).agg(F.count("*").alias(size_col))
+    before = F.sum(size_col).over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_group", size_col, F.coalesce(before, F.lit(0)).alias("_start"))
+    joined = ranked.join(F.broadcast(starts), F.col(group_col) == F.col("_group"))
+    return joined.withColumn(rank_col, F.col("_place") - F.col("_start")).drop("_place", "_start", "_group")
+
+
 def quintile_of_rank(rank: Column | str, n: Column | str) -> Column:
     """Quintile 1..5 of a rank among ranks 1..n with linear-interpolated edges.
 

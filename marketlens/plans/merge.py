@@ -11,6 +11,8 @@ from marketlens.session import materialize
 
 
 MONTH = "purchase_month"
+#: What Spark names the folder of rows without a month.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def latest_orders(increment: DataFrame) -> DataFrame:
@@ -24,7 +26,8 @@ def merge_into_table(spark: SparkSession, data_dir: str, table_path: str, increm
 
     New ids are inserted and known ids replaced by the increment's row, rebuilt as the order fact
     defines it. Only rows of the increment's orders are summarised, and only the months that lose or
-    gain rows are rewritten. The new rows are written aside first, so a merge that was cut short can be run again.
+    gain rows are rewritten. The new rows are written aside first, and rows leave a month only after they are in their new
+    one, so a merge that was cut short can be run again.
     """
     latest = materialize(latest_orders(increment_orders), "increment")
     ids = latest.select("order_id")
@@ -43,11 +46,10 @@ def merge_into_table(spark: SparkSession, data_dir: str, table_path: str, increm
     touched = F.col(MONTH).isin([m for m in months if m is not None]) | (F.col(MONTH).isNull() & F.lit(None in months))
     kept = table.where(touched).join(ids, "order_id", "left_anti")
     changed = materialize(kept.unionByName(rebuilt), "changed-months")
-    mode = "dynamic"
-    if changed.select(MONTH).distinct().count() < len(months):
-        # A month lost all its rows; only a full rewrite removes its folder.
-        changed = materialize(table.where(~F.coalesce(touched, F.lit(False))).unionByName(changed), "all-months")
-        mode = "static"
     changed.repartitionByRange(MONTH, "order_id").sortWithinPartitions(MONTH, "order_id") \
-        .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(MONTH).parquet(table_path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table_path)
+    # A month that lost all its rows has none to replace them, so its folder gets an empty table.
+    for month in set(months) - {r[0] for r in changed.select(MONTH).distinct().collect()}:
+        folder = f"{table_path.rstrip('/')}/{MONTH}={NO_MONTH if month is None else month}"
+        changed.drop(MONTH).limit(0).write.mode("overwrite").parquet(folder)
     return spark.read.schema(rebuilt.schema).parquet(table_path).drop(MONTH)

@@ -81,13 +81,17 @@ def _path(data_dir: str, name: str, fmt: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+#: Tables with line breaks inside fields. A file of theirs is read by one task; those of others are split.
+MULTI_LINE = ("order_reviews",)
+
+
 def read_raw_table(
     spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Read one raw table with its declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``; CSV exports are read with a header,
-    quoted multi-line fields (review texts hold line breaks) and doubled
+    quoted fields (those of reviews may hold line breaks) and doubled
     quotes as escapes. A byte-order mark at the start of a CSV is dropped
     by the reader.
     """
@@ -99,7 +103,7 @@ def read_raw_table(
     if fmt == "csv":
         return (
             reader.option("header", True)
-            .option("multiLine", True)
+            .option("multiLine", name in MULTI_LINE)
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .csv(path)
@@ -140,6 +144,8 @@ def read_raw_tables(
             df.schema  # resolves the path now so a missing file surfaces here
             out[name] = df
         except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise  # a damaged table must not pass for a missing one
             log.warning("raw table %s not readable, skipped: %s", name, str(exc).splitlines()[0])
             out[name] = None
     return RawTables(out)

@@ -1,9 +1,11 @@
 """Tables that jobs write: folders by month, and merges into them."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import etl
 from marketlens.plans.merge import merge_into_table
+from marketlens.sources.raw import read_raw_table, read_raw_tables
 
 
 def _files(path):
@@ -35,7 +37,27 @@ def test_merge_rewrites_touched_months(spark, tiny_dir, tmp_path):
 def test_merge_empties_a_month(spark, tiny_dir, tmp_path):
     orders = spark.read.parquet(f"{tiny_dir}/shop_orders.parquet")
     count = etl.build_fact_orders(spark, tiny_dir, str(tmp_path)).count()
+    table, files = tmp_path / "fact_orders", _files(tmp_path / "fact_orders")
     moved = orders.where("order_purchase_timestamp like '2022-03-%'").withColumn("order_purchase_timestamp", F.lit("2022-04-02 10:00:00"))
-    merged = merge_into_table(spark, tiny_dir, str(tmp_path / "fact_orders"), moved)
-    assert merged.count() == count
-    assert not (tmp_path / "fact_orders" / "purchase_month=2022-03").exists()
+    for _ in range(2):  # the second time as after a merge that was cut short
+        merged = merge_into_table(spark, tiny_dir, str(table), moved)
+        assert merged.count() == count == merged.select("order_id").distinct().count()
+        assert merged.where("purchase_date between '2022-03-01' and '2022-03-31'").isEmpty()
+    assert {f.split("/")[0] for f in files ^ _files(table)} == {"purchase_month=2022-03", "purchase_month=2022-04"}
+
+
+def test_a_damaged_table_is_not_a_missing_one(spark, tmp_path):
+    (tmp_path / "order_payments.parquet").mkdir()
+    (tmp_path / "order_payments.parquet" / "part.parquet").write_text("not a table")
+    tables = read_raw_tables(spark, str(tmp_path), ["order_reviews", "order_payments"])
+    assert tables.get("order_reviews") is None
+    with pytest.raises(Exception, match="part.parquet"):
+        tables.require("order_payments").count()
+
+
+def test_csv_exports_with_line_breaks(spark, tmp_path):
+    # made up for the test
+    (tmp_path / "order_reviews.csv").write_text('review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp\nr1,o1,5,,"two\nlines, ""quoted""",2022-01-01 00:00:00,2022-01-02 00:00:00\n')
+    (tmp_path / "sellers.csv").write_text('seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01001,"sao paulo, centro",SP\n')
+    assert read_raw_table(spark, str(tmp_path), "order_reviews", "csv").first().review_comment_message == 'two\nlines, "quoted"'
+    assert read_raw_table(spark, str(tmp_path), "sellers", "csv").first().seller_city == "sao paulo, centro"
