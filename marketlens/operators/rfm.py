@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import ratio_or_zero, round_half_up, whole_days
+from marketlens.operators.etl import dedupe_products
 from marketlens.operators.stats import bucket_by_edges, global_rank, quintile_of_rank, rank_within
 from marketlens.session import materialize
 
@@ -186,8 +187,8 @@ def segment_migration(fact_orders: DataFrame, days: int = 90) -> DataFrame:
 
 
 def english_category_by_product(products: DataFrame, translation: DataFrame | None) -> DataFrame:
-    """Product id → English category name (null when untranslated or missing)."""
-    p = products.groupBy("product_id").agg(F.min("product_category_name").alias("product_category_name"))
+    """Product id → English category name as the product dimension has it (null when untranslated or missing)."""
+    p = dedupe_products(products).select("product_id", "product_category_name")
     if translation is None:
         return p.select("product_id", F.lit(None).cast("string").alias("category_en"))
     # The translation table is a fixed list of category names: safe to broadcast.

@@ -6,28 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import features as FE
 from marketlens.operators import metrics as ME
+from marketlens.operators.rfm import english_category_by_product
 from marketlens.operators.validation import CHURN_RANGES, validate_ranges
 from marketlens.plans.common import FACT_INPUTS, fact_orders, fact_orders_from, output_dir, raw
+from marketlens.session import materialize
 from marketlens.sources import write_table
 
 FEATURE_INPUTS = (*FACT_INPUTS, "products", "category_translation")
 
 
 def _inputs(spark, data_dir):
+    """Inputs of the feature tables. The categories are written first, so Spark knows their size when it joins
+    the items: it broadcasts a small table, and splits popular products of a large one."""
     t = raw(spark, data_dir, *FEATURE_INPUTS)
-    return (fact_orders_from(t), t.require("order_items"), t.require("products"),
-            t.get("category_translation"), t.require("shop_customers"))
+    categories = materialize(english_category_by_product(t.require("products"), t.get("category_translation")), "product-categories")
+    return dict(fact_orders=fact_orders_from(t), items=t.require("order_items"), products=None, translation=None,
+                customers=t.require("shop_customers"), categories=categories)
 
 
 def churn_feature_table(spark: SparkSession, data_dir: str, horizon_days: int = 90,
                         keep_first_purchase: bool = False) -> DataFrame:
-    return FE.churn_features(*_inputs(spark, data_dir), horizon_days=horizon_days,
+    return FE.churn_features(**_inputs(spark, data_dir), horizon_days=horizon_days,
                              keep_first_purchase=keep_first_purchase)
 
 
 def clv_feature_table(spark: SparkSession, data_dir: str, horizon_days: int = 365,
                       keep_first_purchase: bool = False) -> DataFrame:
-    return FE.clv_features(*_inputs(spark, data_dir), horizon_days=horizon_days,
+    return FE.clv_features(**_inputs(spark, data_dir), horizon_days=horizon_days,
                            keep_first_purchase=keep_first_purchase)
 
 

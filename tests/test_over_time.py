@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import forecast as FC
 from marketlens.operators import ml, rfm, shipping
+from marketlens.operators.etl import build_dim_products
 from marketlens.operators.metrics import roc_auc_by
 from marketlens.operators.stats import rank_within
 from marketlens.plans import forecast, models, segmentation
 from marketlens.plans.common import fact_orders
 from marketlens.session import materialize
+from marketlens.sources import RAW_SCHEMAS
 
 
 def test_rank_within_groups(spark):
@@ -41,6 +43,14 @@ def test_segment_migration_equals_segments_of_each_snapshot(spark, tiny_dir):
     assert all(pct == pytest.approx(100 * persons / left[day][before]) for (day, before, _), (persons, pct) in got.items())
 
 
+def test_category_of_a_product_with_two_rows_is_that_of_the_dimension(spark):
+    rows = [("p1", None, 1.0), ("p1", "cama", 2.0), ("p2", "cama", 1.0), ("p3", "outra", 1.0)]
+    products = spark.createDataFrame([(i, c, *[n] * 7) for i, c, n in rows], RAW_SCHEMAS["products"])
+    names = spark.createDataFrame([("cama", "bed")], "product_category_name string, product_category_name_english string")
+    own = {r.product_id: r.category_en for r in rfm.english_category_by_product(products, names).collect()}
+    assert own == {r.product_id: r.product_category_en for r in build_dim_products(products, names).collect()} == {"p1": None, "p2": "bed", "p3": None}
+
+
 def test_lanes_with_padded_unknown_and_shared_postcodes(spark):
     # all rows made up for the test
     facts = spark.createDataFrame([("o1", "delivered", 4, True), ("o2", "delivered", None, False), ("o3", "shipped", 1, False), ("o4", "delivered", 6, False)], "order_id string, order_status string, delivery_days int, is_late_delivery boolean")
