@@ -19,6 +19,8 @@ WORDS, PERCENT = 5, 80
 #: Each of the two collections has PARTS keys of HASHES minimum hashes; their pairs make PARTS * PARTS tables.
 PARTS, HASHES = 16, 3
 _LONGS = 2 * 2 * PARTS * HASHES // 64
+#: Bits that tell which of this many classes hold an odd number of a text's shingles.
+ODD = 512
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -33,6 +35,12 @@ def _node(values: np.ndarray) -> int:
     return int(mix(np.array([values.sum(dtype=np.uint64) ^ np.uint64(len(values))])).view(np.int64)[0])
 
 
+def _odd_classes(values: np.ndarray) -> np.ndarray:
+    """``ODD`` bits for a set of shingles. Two sets differ in at least as many shingles as bits."""
+    counts = np.bincount((values >> np.uint64(32)).astype(np.int64) % ODD, minlength=ODD)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _signatures(words: int):
     family = seeds(2 * PARTS * HASHES, 3) | np.uint64(1)
     place = seeds(2 * PARTS, 4)
@@ -41,12 +49,13 @@ def _signatures(words: int):
         for batch in batches:
             n = batch.num_rows
             size, node = np.zeros(n, np.int64), np.zeros(n, np.int64)
-            parts, sketch = np.zeros((n, 2 * PARTS), np.uint64), np.zeros((n, _LONGS), np.uint64)
+            parts, sketch = np.zeros((n, 2 * PARTS), np.uint64), np.zeros((n, _LONGS + ODD // 64), np.uint64)
             for lo, values, at in _sets(batch.column(1), words):
                 full = np.flatnonzero(np.diff(at))
                 for i in full:
                     own = distinct(values[at[i] : at[i + 1]])
                     size[lo + i], node[lo + i] = len(own), _node(own)
+                    sketch[lo + i, _LONGS:] = _odd_classes(own)
                 if not len(full):
                     continue
                 least = np.stack([np.minimum.reduceat(values * a, at[full]) for a in family], 1)
@@ -54,7 +63,7 @@ def _signatures(words: int):
                 key = least.reshape(len(full), 2 * PARTS, HASHES)
                 parts[lo + full] = mix(reduce(lambda x, y: mix(x) + y, np.moveaxis(key, 2, 0)) ^ place)
                 two = np.unpackbits((least & np.uint64(3)).astype(np.uint8)[:, :, None], axis=2, bitorder="little")[:, :, :2]
-                sketch[lo + full] = np.packbits(two.reshape(len(full), -1), axis=1).view(np.uint64)
+                sketch[lo + full, :_LONGS] = np.packbits(two.reshape(len(full), -1), axis=1).view(np.uint64)
             short = (parts >> np.uint64(32)).astype(np.uint32).view(np.int32)
             lists = [pa.ListArray.from_arrays(np.arange(0, n * x.shape[1] + 1, x.shape[1], dtype=np.int32), x.reshape(-1)) for x in (short, sketch.view(np.int64))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(node), *lists], ["id", "n_shingles", "node", "parts", "sketch"])
@@ -85,7 +94,8 @@ def _full_sets(words: int, bitmap):
 def _alike(percent: int):
     """Whether two sketches leave the similarity possible.
 
-    The sizes and the number of shingles that can be in common decide for certain; the minimum hashes leave 4 standard deviations of room.
+    The sizes, the number of shingles that can be in common and the least number that must differ decide for
+    certain; the minimum hashes leave 4 standard deviations of room.
     """
     n = PARTS * HASHES * 2
     miss = 0.75 * (1 - percent / 100)
@@ -94,9 +104,11 @@ def _alike(percent: int):
     def test(x: Column, y: Column) -> Column:
         most = F.least(x["shared"], y["shared"])
         # Two bits stand for each minimum hash; it differs if either bit does.
-        odd = [x["bits"][i].bitwiseXOR(y["bits"][i]) for i in range(_LONGS)]
-        differ = reduce(lambda a, b: a + b, [F.bit_count(o.bitwiseOR(F.shiftrightunsigned(o, 1)).bitwiseAND(0x5555555555555555)) for o in odd])
-        return (100 * most >= percent * (x["size"] + y["size"] - most)) & (differ <= limit)
+        apart = [x["bits"][i].bitwiseXOR(y["bits"][i]) for i in range(_LONGS + ODD // 64)]
+        differ = reduce(lambda a, b: a + b, [F.bit_count(o.bitwiseOR(F.shiftrightunsigned(o, 1)).bitwiseAND(0x5555555555555555)) for o in apart[:_LONGS]])
+        other = reduce(lambda a, b: a + b, [F.bit_count(o) for o in apart[_LONGS:]])
+        both = x["size"] + y["size"]
+        return (100 * most >= percent * (both - most)) & ((100 + percent) * other <= (100 - percent) * both) & (differ <= limit)
 
     return test
 
