@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions import whole_days
 from marketlens.operators.etl import normalise_status
 from marketlens.operators.rfm import buying_orders
 from marketlens.session import materialize
@@ -73,3 +74,44 @@ def category_affinity(orders: DataFrame, items: DataFrame, categories: DataFrame
     return pairs.select("category_a", "category_b", "orders_together", (both / total).alias("support"),
                         (both / F.col("n_a")).alias("confidence_a_b"), (both / F.col("n_b")).alias("confidence_b_a"),
                         (both / F.col("n_a") / (F.col("n_b") / total)).alias("lift"))
+
+
+def repurchase_curve(fact_orders: DataFrame) -> DataFrame:
+    """Kaplan–Meier estimate of the share of first-time buyers who haven't bought again after so many days.
+
+    Only persons with several orders are read a second time, for the order after their first.
+    """
+    orders = materialize(buying_orders(fact_orders).select("customer_unique_id", "order_id", F.col("order_purchase_timestamp").alias("at")), "purchases")
+    first = orders.groupBy("customer_unique_id").agg(F.min(F.struct("at", "order_id")).alias("first"), F.count("*").alias("n"))
+    again = orders.join(first.where("n > 1"), "customer_unique_id").where("order_id != first.order_id") \
+        .groupBy("customer_unique_id").agg(F.min("at").alias("second"))
+    end = orders.agg(F.max("at")).scalar()
+    waited = first.join(again, "customer_unique_id", "left").select(
+        whole_days(F.coalesce("second", end), "first.at").alias("days"), F.col("second").isNotNull().alias("back"))
+    per_day = waited.groupBy("days").agg(F.count("*").alias("persons"), F.count_if("back").alias("returned"))
+    # One row a day from here on, so one task can hold them all.
+    days = Window.partitionBy(F.lit(0)).orderBy("days")
+    later = Window.partitionBy(F.lit(0)).orderBy(F.desc("days"))
+    risk = per_day.withColumn("at_risk", F.sum("persons").over(later)).where("returned > 0")
+    return risk.select("days", "at_risk", "returned", F.product(1 - F.col("returned") / F.col("at_risk")).over(days).alias("waiting_share"))
+
+
+def category_recommendations(orders: DataFrame, customers: DataFrame, items: DataFrame, categories: DataFrame, most: int = 5) -> DataFrame:
+    """Up to ``most`` categories for each person that others buy together with one that the person has bought.
+
+    Persons who bought the same categories get the same advice, so it is worked out once for each set of categories.
+    """
+    known = materialize(categories.where("category != 'unknown'"), "product-categories")
+    pairs = materialize(category_affinity(orders, items, known), "category-pairs")
+    advice = pairs.select(F.col("category_a").alias("because_of"), F.col("category_b").alias("category"), F.col("confidence_a_b").alias("score")) \
+        .union(pairs.select("category_b", "category_a", "confidence_b_a"))
+    persons = customers.where("customer_unique_id is not null").select("customer_id", "customer_unique_id").distinct()
+    bought = items.select("order_id", "product_id").join(orders.where(normalise_status("order_status") == "delivered").select("order_id", "customer_id"), "order_id") \
+        .join(known, "product_id").join(persons, "customer_id")
+    # A set holds each category once, so it is bounded by their number.
+    owned = materialize(bought.groupBy("customer_unique_id").agg(F.array_sort(F.collect_set("category")).alias("owned")), "owned-categories")
+    best = owned.select("owned").distinct().select("owned", F.explode("owned").alias("because_of")).join(advice, "because_of") \
+        .where(~F.array_contains("owned", F.col("category"))).groupBy("owned", "category") \
+        .agg(F.min(F.struct((-F.col("score")).alias("score"), "because_of")).alias("best"))
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("owned").orderBy("best.score", "category"))).where(F.col("rank") <= most)
+    return owned.join(ranked, "owned").select("customer_unique_id", "rank", "category", (-F.col("best.score")).alias("score"), "best.because_of")
