@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 
 from marketlens.functions import parse_time, round_half_up, whole_days
 from marketlens.operators.rfm import score_rfm, segment_seven
+from marketlens.session import materialize
+
+# Rows whose values a task counts at a time when an upload is profiled.
+PROFILED_ROWS = 100_000
 
 # Header spellings accepted for each role, after lower-casing and dropping spaces/underscores.
 ROLE_ALIASES: dict[str, tuple[str, ...]] = {
@@ -125,6 +129,16 @@ def upload_rfm(df: DataFrame) -> DataFrame:
     return customers_upload_rfm(df) if upload_mode(df) == "customer" else orders_upload_rfm(df)
 
 
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """The rows with their place in file order (``_pos``), dealt over partitions of about ``PROFILED_ROWS``.
+
+    A CSV file whose fields may hold line breaks is read by one task, which would otherwise count the values of the whole file.
+    """
+    names = [f"c{i}" for i in range(len(df.columns))]
+    rows = materialize(df.toDF(*names).select(F.monotonically_increasing_id().alias("_pos"), *names), "upload-rows")
+    return rows.repartition(rows.count() // PROFILED_ROWS + 1, "_pos").toDF("_pos", *df.columns)
+
+
 def upload_profile(df: DataFrame) -> DataFrame:
     """Per column: inferred type, non-null count, null share (1 dp), distinct count,
     first non-null value in file order, and the mean null share of all columns.
@@ -132,8 +146,7 @@ def upload_profile(df: DataFrame) -> DataFrame:
     File order is the order of ``monotonically_increasing_id`` over the
     scan (split order within a file).
     """
-    pos = F.monotonically_increasing_id()
-    tagged = df.select(pos.alias("_pos"), *[F.col(f"`{c}`") for c in df.columns])
+    tagged = numbered_rows(df)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in df.columns:
         col = F.col(f"`{c}`")

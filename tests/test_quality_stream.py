@@ -4,8 +4,9 @@ import tempfile
 import pytest
 
 from marketlens.operators import quality as Q
+from marketlens.operators import upload as U
 from marketlens.plans.quality import raw_rule_checks, raw_table_profile
-from marketlens.sources import RAW_SCHEMAS
+from marketlens.sources import RAW_SCHEMAS, read_upload_csv
 from marketlens.streaming import orders as ST
 from tests import fixtures as fx
 
@@ -105,3 +106,16 @@ def test_order_ingest_restart(spark):
     assert got["a"]["order_approved_at"] is not None and got["a"]["order_status"] == "delivered"
     q = ST.quarantined_orders(spark, f"{base}/q").collect()
     assert sorted(r["reason"] for r in q) == ["null_order_id", "unparsable_purchase_time"]
+
+
+def test_upload_is_profiled_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(U, "PROFILED_ROWS", 100)
+    path = tmp_path / "upload.csv"
+    path.write_text("Customer ID,note\n" + "".join(f'{i},{"" if i % 4 else chr(34) + "two" + chr(10) + "lines" + chr(34)}\n' for i in range(1, 1001)))
+    upload = read_upload_csv(spark, str(path))
+    assert upload.rdd.getNumPartitions() == 1
+    parts = U.numbered_rows(upload).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(parts) == 1000 and max(parts) < 200
+    got = {r.column_name: r for r in U.upload_profile(upload).collect()}
+    assert (got["Customer ID"].non_null, got["Customer ID"].distinct_count, got["Customer ID"].sample_value) == (1000, 1000, "1")
+    assert (got["note"].non_null, got["note"].null_pct, got["note"].distinct_count, got["note"].sample_value) == (250, 75.0, 1, "two\nlines")
